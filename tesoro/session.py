@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_WORK: dict[str, str] = {}
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesoro") -> SparkSession:
@@ -41,16 +42,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir``. When it is unset and the session runs in
-    local mode, a new temporary folder is made and recorded in the setting;
-    on a cluster an unset value is an error, since executors need shared storage.
+    local mode, a new temporary folder is made once per application (the
+    setting itself cannot change on a running session); on a cluster an unset
+    value is an error, since executors need shared storage.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        value = tempfile.mkdtemp(prefix="tesoro-work-")
-        spark.conf.set(CHECKPOINT_CONF, value)
+        value = _LOCAL_WORK.setdefault(spark.sparkContext.applicationId, tempfile.mkdtemp(prefix="tesoro-work-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd-checkpoints"))
     return value
