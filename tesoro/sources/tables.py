@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER_KEY = "order_id"
@@ -40,21 +40,26 @@ def latest_versions(
     """One row per ``key``: the version with the greatest ``version_col``.
 
     Only ``columns`` (all by default) are carried, so the scan reads just what
-    the caller needs. A grouped ``max_by`` is used rather than a window: it
-    combines map-side, so each task ships at most one version per order.
-    ``with_counts`` adds ``n_versions`` (distinct version times) and
-    ``is_amended`` (more than one version).
+    the caller needs. The pick is a ``row_number() == 1`` filter over a window
+    per key; Spark plans it as a group limit that also runs before the
+    shuffle, so each task ships at most one version per order and a key with
+    very many versions does not swamp its reducer. The sort-based plan stays
+    in generated code, unlike a ``max_by`` over a struct of strings.
+    ``with_counts`` adds ``n_versions`` (distinct version times, counted by two
+    map-side combined aggregates) and ``is_amended`` (more than one version).
     """
     cols = [c for c in (columns or versions.columns) if c not in (key, version_col)]
-    payload = F.struct(*[F.col(c) for c in [version_col, *cols]])
-    aggs = [F.max_by(payload, F.col(version_col)).alias("_v")]
-    if with_counts:
-        aggs.append(F.size(F.collect_set(version_col)).alias("n_versions"))
-    out = versions.groupBy(key).agg(*aggs)
-    select = [F.col(key), *[F.col(f"_v.{c}").alias(c) for c in [version_col, *cols]]]
-    if with_counts:
-        select += [F.col("n_versions"), (F.col("n_versions") > 1).alias("is_amended")]
-    return out.select(*select)
+    newest = Window.partitionBy(key).orderBy(F.col(version_col).desc_nulls_last())
+    out = (versions.select(key, version_col, *cols)
+           .withColumn("_r", F.row_number().over(newest))
+           .where(F.col("_r") == 1).drop("_r"))
+    if not with_counts:
+        return out
+    counts = (versions.select(key, version_col).where(F.col(version_col).isNotNull()).distinct()
+              .groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_versions")))
+    return (out.join(counts, key, "left")
+            .withColumn("n_versions", F.coalesce("n_versions", F.lit(0)))
+            .withColumn("is_amended", F.col("n_versions") > 1))
 
 
 def current_orders(
