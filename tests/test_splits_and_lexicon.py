@@ -98,3 +98,28 @@ def test_svd_matches_numpy(spark):
 ])
 def test_porter_examples(word, stem):
     assert porter_stem(word) == stem
+
+
+def test_latent_components_match_numpy(spark, small_dir):
+    from tesoro.plans.vector_jobs import latent_components, tfidf
+
+    k = 5
+    weights = tfidf(spark, small_dir).collect()
+    docs = sorted({r["order_id"] for r in spark.read.parquet(f"{small_dir}/payment_orders.parquet")
+                  .select("order_id").distinct().collect()})
+    terms = sorted({r["term"] for r in weights})
+    row_of, col_of = {d: i for i, d in enumerate(docs)}, {t: j for j, t in enumerate(terms)}
+    a = np.zeros((len(docs), len(terms)))
+    for r in weights:
+        a[row_of[r["order_id"]], col_of[r["term"]]] = r["weight"]
+    _, s, vt = np.linalg.svd(a, full_matrices=False)
+    expected = a @ vt[:k].T
+    got = np.zeros((len(docs), k))
+    rows = latent_components(spark, small_dir, k=k).collect()
+    assert len(rows) == len(docs) * k
+    for r in rows:
+        got[row_of[r["order_id"]], r["component"]] = r["value"]
+    assert s[k - 1] > s[k] * (1 + 1e-6)
+    for j in range(k):
+        sign = 1.0 if np.dot(got[:, j], expected[:, j]) >= 0 else -1.0
+        assert np.allclose(sign * got[:, j], expected[:, j], atol=1e-6)
