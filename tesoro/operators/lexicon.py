@@ -96,8 +96,10 @@ def attach_codes(df: DataFrame, codes: DataFrame, label: str, target: str = "tar
 def argmax_scores(scores: DataFrame, key: str, label: str, score: str = "score") -> DataFrame:
     """Per key, the label with the largest score, ties to the smallest label.
 
-    One map-side-combined aggregate: ``min_by`` over ``(-score, label)``.
+    A ``row_number() == 1`` filter per key, which Spark plans as a group limit
+    that also runs before the shuffle (at most one row per key leaves a task)
+    and stays in generated code.
     """
-    return scores.groupBy(key).agg(
-        F.min_by(F.col(label), F.struct(-F.col(score), F.col(label))).alias(label),
-        F.max(score).alias(score))
+    best = Window.partitionBy(key).orderBy(F.col(score).desc_nulls_first(), F.col(label).asc_nulls_first())
+    return (scores.select(key, label, score).withColumn("_r", F.row_number().over(best))
+            .where(F.col("_r") == 1).drop("_r"))

@@ -123,3 +123,14 @@ def test_latent_components_match_numpy(spark, small_dir):
     for j in range(k):
         sign = 1.0 if np.dot(got[:, j], expected[:, j]) >= 0 else -1.0
         assert np.allclose(sign * got[:, j], expected[:, j], atol=1e-6)
+
+
+def test_argmax_scores_ties_to_smallest_label(spark):
+    rows = [(1, "b", 5), (1, "a", 5), (1, "c", 4), (2, "z", 1), (3, "m", -2), (3, "k", -3), (4, "x", 0), (4, "w", 0)]
+    got = {r["k"]: (r["label"], r["score"]) for r in L.argmax_scores(
+        spark.createDataFrame(rows, "k int, label string, score bigint"), "k", "label").collect()}
+    expected = {}
+    for k, label, score in rows:
+        if k not in expected or (-score, label) < (-expected[k][1], expected[k][0]):
+            expected[k] = (label, score)
+    assert got == expected
