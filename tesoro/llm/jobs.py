@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesoro.llm import fingerprints, license_scan, line_dedup, quality_rules, secret_scan, sharding
+from tesoro.llm import bpe_codec, fingerprints, license_scan, line_dedup, near_duplicates, packing, quality_rules, secret_scan, sharding, toxicity
 from tesoro.llm.common import whole_text
 from tesoro.sources.tables import read_table
 
 SHARD_BYTES = 4 << 20
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,21 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         _digest(secret_scan.span_text(fixed)).alias("base_sha256"), secret_scan.span_text(F.col("spans")).alias("spans"))
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learnt from the labels of about four fifths of them."""
+    def fold(name: str) -> Column:
+        return F.crc32(F.col(name).cast("string")) % 5
+
+    docs, labels = documents(spark, data_dir), read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    scores = toxicity.score_toxicity(spark, docs, labels, fold("doc_id") != 0)
+    return scores.select("doc_id", F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles, directly or through others."""
+    return near_duplicates.near_duplicates(spark, documents(spark, data_dir), near_duplicates.Similarity(shingle=4))
+
+
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how alike they, and the next document's, are."""
     x = fingerprints.compare_with_next(spark, documents(spark, data_dir))
@@ -48,6 +66,18 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(documents(spark, data_dir)).drop("clean_text")
 
 
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them; the vocabulary lies in ``TOKENIZER_DIR``."""
+    tokens = bpe_codec.encode_documents(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                         _digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as parts of training sequences of 2,048 words."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+
+
 def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of lines, those dropped because others have them too, and a digest of what stays."""
     out = line_dedup.drop_shared_lines(spark, documents(spark, data_dir))
