@@ -66,9 +66,9 @@ def fingerprint_text(s: Column) -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``id, tie, doc_id, text``: equal ``id`` and ``tie`` only where a row repeats another's id and text. Null ids come first."""
+    """``id, tie, text``: equal ``id`` and ``tie`` only where a row repeats another's id and text. Null ids come first, as the least number."""
     text = whole_text()
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LEAST)).alias("id"), F.xxhash64(text).alias("tie"), "doc_id", text.alias("text"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LEAST)).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text"))
 
 
 def successors(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -99,8 +99,9 @@ def compare_with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
     order = successors(spark, rows).select(F.col("id").alias("of_id"), F.col("tie").alias("of_tie"), F.floor(F.col("n_chars") / 4).cast("int").alias("quarter"),
                                            F.col("next.id").alias("id"), F.col("next.tie").alias("tie"))
     # only the part of the next text that is needed moves on to the document before it
-    starts = (order.join(rows.dropDuplicates(["id", "tie"]), ["id", "tie"])
-              .select(F.col("of_id").alias("id"), F.col("of_tie").alias("tie"), "quarter", F.expr("left(text, quarter)").alias("start"), sketch(F.col("text")).alias("following")))
+    starts = (order.join(rows, ["id", "tie"])
+              .select(F.col("of_id").alias("id"), F.col("of_tie").alias("tie"), "quarter", F.expr("left(text, quarter)").alias("start"), sketch(F.col("text")).alias("following"))
+              .dropDuplicates(["id", "tie"]))
     edited = F.concat(F.expr("left(text, char_length(text) - quarter)"), F.col("start"))
-    both = rows.join(starts, ["id", "tie"]).select("doc_id", "text", edited.alias("edited_text"), "following")
+    both = rows.join(starts, ["id", "tie"]).select(F.expr(f"nullif(id, {LEAST + 1} - 1)").alias("doc_id"), "text", edited.alias("edited_text"), "following")
     return both.select("*", sketch(F.col("text")).alias("own"), sketch(F.col("edited_text")).alias("edited"))
