@@ -72,8 +72,8 @@ def cohen_kappa(df: DataFrame, groups: Sequence[str], actual: str = "actual", pr
     """``(groups..., kappa)``: 1 - observed disagreement / expected disagreement; null when the latter is 0."""
     m = marginals(df, groups, actual, pred)
     s = m.groupBy(*groups).agg(F.sum("r").alias("n"), F.sum("d").alias("diag"),
-                               F.sum(F.col("r") * F.col("c")).alias("rc"))
-    expected = (F.col("n") * F.col("n") - F.col("rc")) / F.col("n")
+                               F.sum(F.col("r").cast("double") * F.col("c")).alias("rc"))
+    expected = (F.col("n").cast("double") * F.col("n") - F.col("rc")) / F.col("n")
     kappa = F.when(expected != 0, 1 - (F.col("n") - F.col("diag")) / expected)
     return s.select(*groups, kappa.cast("double").alias("kappa"))
 
@@ -218,7 +218,7 @@ def roc_auc(df: DataFrame, groups: Sequence[str], score: str = "score", positive
     """
     lv = _score_levels(df, groups, score, positive, buckets)
     part = lv.groupBy(*groups).agg(
-        F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))).alias("_twice"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos"))).alias("_twice"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     part = part.where((F.col("P") > 0) & (F.col("N") > 0))
     return part.select(*groups, (F.col("_twice") / (2.0 * F.col("P") * F.col("N"))).alias("auc"))

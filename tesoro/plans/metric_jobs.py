@@ -139,8 +139,10 @@ def trial_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write model outputs partitioned by task, model and scenario, plus an index of the partitions."""
     root = out_dir or run_dir(spark, "trial_predictions")
     table, index_path = os.path.join(root, "predictions"), os.path.join(root, "index")
-    _scores(spark, data_dir).write.mode("errorifexists").partitionBy(*MODEL).parquet(table)
-    stored = spark.read.parquet(table)
+    scores = _scores(spark, data_dir)
+    scores.write.mode("errorifexists").partitionBy(*MODEL).parquet(table)
+    # with the written schema, as folder names such as scenario=001 would be read as numbers
+    stored = spark.read.schema(scores.schema).parquet(table)
     index = stored.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("record_id").alias("n_records"),
         F.bool_and(F.col("proba").isNotNull()).alias("has_proba"))

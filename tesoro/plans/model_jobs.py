@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC, LogisticRegression,
+from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -76,7 +76,7 @@ def order_design(spark: SparkSession, data_dir: str, name: str, seed: int = SEED
     return OrderDesign(spec, model, table, root)
 
 
-def _with_tfidf(design: OrderDesign, max_terms: int = 10_000) -> tuple[DataFrame, object]:
+def _with_tfidf(design: OrderDesign, max_terms: int | None = None) -> tuple[DataFrame, object]:
     """Add a TF-IDF vector (``tfidf``) fitted on training rows."""
     table = design.table.withColumn("terms", word_terms(TEXT))
     vec = TfidfFeatures("terms", "tfidf", max_terms).fit(table.where(F.col("split") == "train"), KEY)
@@ -250,7 +250,3 @@ def scenario_view(spark: SparkSession, data_dir: str) -> DataFrame:
         names = design.model.columns(scenario) + (terms if scenario in ("full", "tfidf") else [])
         rows += [(scenario, i, n) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "scenario string, position int, feature string")
-
-
-def boosted_model_class():
-    return GBTClassificationModel

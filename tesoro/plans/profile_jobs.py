@@ -57,6 +57,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         c = F.col(f.name)
         if _is_floating(f.dataType):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        elif f.dataType.typeName() == "timestamp":  # local text is the same for both passes of a repeated hour
+            c = F.unix_micros(c)
         return c.cast("string")
 
     cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("v")) for f in raw.schema.fields])

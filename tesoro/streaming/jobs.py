@@ -48,7 +48,8 @@ def stream_classify_orders(spark: SparkSession, data_dir: str, root: str | None
     labelled = lexicon_tokens(orders(spark, data_dir, [TEXT, LABEL]), stop)
     lex = L.class_lexicon(labelled, KEY, LABEL, "tokens")
     lex_root = root or run_dir(spark, "stream_classify_orders")
-    lex.write.mode("errorifexists").parquet(os.path.join(lex_root, "lexicon"))
+    # a restarted stream goes on with the lexicon it began with
+    lex.write.mode("ignore").parquet(os.path.join(lex_root, "lexicon"))
     fixed = spark.read.parquet(os.path.join(lex_root, "lexicon"))
 
     def enrich(batch: DataFrame) -> DataFrame:
