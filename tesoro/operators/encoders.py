@@ -80,13 +80,27 @@ def dummies_long(df: DataFrame, key: str, cats: dict[str, list]) -> DataFrame:
     return df.select(key, F.explode(F.array(*cells)).alias("d")).select(key, "d.feature", "d.value")
 
 
-def dummy_columns(cats: dict[str, list]) -> list[Column]:
-    """Wide 0/1 indicator columns named ``<column>_<value>`` (names sanitised for ML)."""
-    cols = []
+def dummy_slots(cats: dict[str, list]) -> list[tuple[str, str, str]]:
+    """``(column, value, name)`` of each indicator; ``name`` is ``<column>_<value>`` made safe for ML.
+
+    Values that differ only in case or punctuation would share a name; the later ones get a number.
+    """
+    taken, slots = set(), []
     for c, vals in cats.items():
         for v in vals:
-            cols.append(F.when(F.col(c) == F.lit(v), 1).otherwise(0).alias(safe_name(dummy_feature_name(c, v))))
-    return cols
+            base = name = safe_name(dummy_feature_name(c, v))
+            number = 1
+            while name.lower() in taken:
+                number += 1
+                name = f"{base}__{number}"
+            taken.add(name.lower())
+            slots.append((c, v, name))
+    return slots
+
+
+def dummy_columns(cats: dict[str, list]) -> list[Column]:
+    """Wide 0/1 indicator columns, named as ``dummy_slots`` says."""
+    return [F.when(F.col(c) == F.lit(v), 1).otherwise(0).alias(name) for c, v, name in dummy_slots(cats)]
 
 
 def safe_name(name: str) -> str:

@@ -43,7 +43,9 @@ class OrderFeatures:
         self.stop, self.lemmas = stop, lemmas
 
     def tokens(self, df: DataFrame) -> DataFrame:
-        """Add lexicon ``tokens``: [a-z0-9] runs of the lower-cased text less stop words."""
+        """Add lexicon ``tokens``: [a-z0-9] runs of the lower-cased text less stop words. Rows that have them stay as they are."""
+        if "tokens" in df.columns:
+            return df
         return self.stop.remove(df.withColumn("tokens", T.alnum_tokens(self.text)), "tokens", self.key)
 
     def fit(self, train: DataFrame, codes: DataFrame) -> "OrderFeaturesModel":
@@ -54,7 +56,7 @@ class OrderFeatures:
         coded = L.attach_codes(train, codes, self.label)
         toks = self.tokens(coded)
         lexicon = L.class_lexicon(toks.withColumn("_t", F.col("target")), self.key, "_t", "tokens").withColumnRenamed(
-            "_t", "target").cache()
+            "_t", "target")
         model = OrderFeaturesModel(self, labels, cats, lexicon, [], [])
         scores = model.raw_scores(toks)
         n = len(labels)
@@ -81,13 +83,13 @@ class OrderFeaturesModel:
         """``(key, score_0..score_{K-1})`` for rows with ``tokens``; rows with no match get 0."""
         key = self.spec.key
         counts = L.term_counts(toks, key, "tokens")
-        wide = L.wide_scores(counts, self.lexicon, key, "target", self.n_classes)
+        wide = L.wide_scores(counts, self.lexicon, key, "target", list(range(self.n_classes)))
         zero = [F.coalesce(F.col(f"score_{i}"), F.lit(0).cast("long")).alias(f"score_{i}")
                 for i in range(self.n_classes)]
         return toks.select(key).join(wide, key, "left").select(key, *zero)
 
     def dummy_names(self) -> list[str]:
-        return [E.safe_name(E.dummy_feature_name(c, v)) for c, vals in self.categories.items() for v in vals]
+        return [name for _, _, name in E.dummy_slots(self.categories)]
 
     def numeric_names(self) -> list[str]:
         return list(self.spec.numeric)
@@ -133,15 +135,23 @@ class OrderFeaturesModel:
         return VectorAssembler(inputCols=self.columns(scenario), outputCol=out, handleInvalid="keep")
 
     def save(self, path: str) -> None:
-        """Write label codes, categories, scaling and the lexicon (Parquet) under ``path``."""
-        spark = self.lexicon.sparkSession
-        meta = {"labels": self.labels, "categories": self.categories, "means": self.means, "stds": self.stds}
+        """Write all that scoring needs under ``path``: columns, codes, categories, scaling, lexicon, stop words and lemmas."""
+        spark, s = self.lexicon.sparkSession, self.spec
+        meta = {"labels": self.labels, "categories": self.categories, "means": self.means, "stds": self.stds,
+                "key": s.key, "text": s.text, "label": s.label, "coded": s.coded, "numeric": s.numeric}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(
             os.path.join(path, "meta"))
         self.lexicon.write.mode("errorifexists").parquet(os.path.join(path, "lexicon"))
+        s.stop.table.write.mode("errorifexists").parquet(os.path.join(path, "stopwords"))
+        if s.lemmas is not None:
+            s.lemmas.table.write.mode("errorifexists").parquet(os.path.join(path, "lemmas"))
 
     @staticmethod
-    def load(spark: SparkSession, path: str, spec: OrderFeatures) -> "OrderFeaturesModel":
+    def load(spark: SparkSession, path: str, with_lemmas: bool = True) -> "OrderFeaturesModel":
+        """The model stored under ``path``; it needs no other table."""
         meta = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
+        stop = StopWords(spark.read.parquet(os.path.join(path, "stopwords")), "_stop")
+        lemmas = Lemmas(spark.read.parquet(os.path.join(path, "lemmas")), "_form", "_lemma") if with_lemmas else None
+        spec = OrderFeatures(meta["key"], meta["text"], meta["label"], meta["coded"], meta["numeric"], stop, lemmas)
         lexicon = spark.read.parquet(os.path.join(path, "lexicon"))
         return OrderFeaturesModel(spec, meta["labels"], meta["categories"], lexicon, meta["means"], meta["stds"])

@@ -51,26 +51,26 @@ def sparse_scores(counts: DataFrame, lexicon: DataFrame, key: str, label: str) -
             .groupBy(key, label).agg(F.sum(F.col("tf") * F.col("n")).cast("long").alias("score")))
 
 
-def class_scores(rows: DataFrame, counts: DataFrame, lexicon: DataFrame, key: str, label: str,
-                 labels: list) -> DataFrame:
-    """Dense ``(key, label, score)``: every row of ``rows`` times every label, 0 filled."""
-    grid = rows.select(key).distinct().select(key, F.explode(F.lit(labels)).alias(label))
-    sparse = sparse_scores(counts, lexicon, key, label)
-    return (grid.join(sparse, [key, label], "left")
-            .select(key, label, F.coalesce(F.col("score"), F.lit(0).cast("long")).alias("score")))
+def wide_scores(counts: DataFrame, lexicon: DataFrame, key: str, label: str, labels: list) -> DataFrame:
+    """``(key, score_0, score_1, ...)``: the score of each of ``labels`` in turn; rows with no match are absent.
 
+    The lexicon is first turned to one row per token with a count for each label, so a token of a row
+    joins one row, and a row's scores are sums that combine before the shuffle.
+    """
+    per_token = lexicon.groupBy("token").agg(*[
+        F.sum(F.when(F.col(label) == F.lit(v), F.col("n")).otherwise(0)).alias(f"_n{i}") for i, v in enumerate(labels)])
+    return counts.join(per_token, "token").groupBy(key).agg(*[
+        F.sum(F.col("tf") * F.col(f"_n{i}")).cast("long").alias(f"score_{i}") for i in range(len(labels))])
 
-def wide_scores(counts: DataFrame, lexicon: DataFrame, key: str, target: str, n_codes: int,
-                prefix: str = "score_") -> DataFrame:
-    """One ``score_<code>`` column per label code, keyed by ``key`` (rows with no match absent).
 
-    ``lexicon`` is keyed by the integer code ``target``; the pivot lists its
-    values up front so no extra job discovers them.
-    """
-    sparse = sparse_scores(counts, lexicon, key, target)
-    wide = sparse.groupBy(key).pivot(target, list(range(n_codes))).agg(F.first("score"))
-    return wide.select(key, *[F.coalesce(F.col(str(i)), F.lit(0).cast("long")).alias(f"{prefix}{i}")
-                              for i in range(n_codes)])
+def class_scores(rows: DataFrame, counts: DataFrame, lexicon: DataFrame, key: str, label: str,
+                 labels: list) -> DataFrame:
+    """Dense ``(key, label, score)``: every row of ``rows`` times every label, 0 filled."""
+    wide = rows.select(key).distinct().join(wide_scores(counts, lexicon, key, label, labels), key, "left")
+    cells = [F.struct(F.lit(v).alias(label), F.coalesce(F.col(f"score_{i}"), F.lit(0).cast("long")).alias("score"))
+             for i, v in enumerate(labels)]
+    none = F.array().cast(f"array<struct<`{label}`:string,score:bigint>>")
+    return wide.select(key, F.explode(F.array(*cells) if cells else none).alias("c")).select(key, f"c.{label}", "c.score")
 
 
 def encode_labels(df: DataFrame, key: str, label: str, target: str = "target") -> DataFrame:

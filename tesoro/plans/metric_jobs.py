@@ -148,3 +148,29 @@ def trial_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.bool_and(F.col("proba").isNotNull()).alias("has_proba"))
     index.write.mode("errorifexists").parquet(index_path)
     return spark.read.parquet(index_path).select(*GROUP, "n_rows", "n_records", "has_proba")
+
+
+def auto_accept_cutoff(spark: SparkSession, data_dir: str, target: float = 0.95) -> DataFrame:
+    """Per model, the confidence above which its class may stand without a clerk, and the share of test records that covers.
+
+    The cutoff is the smallest confidence from which on at least ``target`` of the validation rows are right. Rows are
+    first counted by confidence; stored probabilities have six decimals, which bounds the values a model can have.
+    """
+    best = M.argmax_position(F.col("proba"))
+    rows = _scores(spark, data_dir).where(F.col("split").isin("valid", "test") & F.exists("proba", lambda p: p.isNotNull() & ~F.isnan(p)))
+    rows = rows.select(*MODEL, "split", "actual", best.alias("b")).select(
+        *MODEL, "split", F.col("b.v").alias("c"), F.coalesce(F.col("b.pos") == F.col("actual"), F.lit(False)).cast("bigint").alias("right"))
+    counts = rows.groupBy(*MODEL, "split", "c").agg(F.count(F.lit(1)).alias("n"), F.sum("right").alias("n_right"))
+    above = Window.partitionBy(*MODEL).orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
+    share = F.sum("n_right").over(above) / F.sum("n").over(above)
+    cutoffs = (counts.where(F.col("split") == "valid").withColumn("share", share).where(F.col("share") >= target)
+               .groupBy(*MODEL).agg(F.min("c").alias("cutoff")))
+    test = counts.where(F.col("split") == "test")
+    cutoffs = cutoffs.select("cutoff", *[F.col(c).alias(f"_{c}") for c in MODEL])
+    joined = test.join(cutoffs, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MODEL], "left")
+    taken = F.coalesce(F.col("c") >= F.col("cutoff"), F.lit(False))
+    out = joined.groupBy(*MODEL).agg(
+        F.first("cutoff").alias("cutoff"), F.sum("n").alias("n_test"), F.sum(F.when(taken, F.col("n")).otherwise(0)).alias("n_accepted"),
+        F.sum(F.when(taken, F.col("n_right")).otherwise(0)).alias("_right"))
+    return out.select(*MODEL, "cutoff", "n_test", "n_accepted", (F.col("n_accepted") / F.col("n_test")).alias("coverage"),
+                      F.try_divide("_right", "n_accepted").alias("accepted_accuracy"))

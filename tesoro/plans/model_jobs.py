@@ -10,6 +10,7 @@ scores the held-out orders.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
@@ -17,14 +18,14 @@ from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegress
                                        RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.operators import lexicon as L
 from tesoro.operators import metrics as M
 from tesoro.operators.features import OrderFeatures, OrderFeaturesModel
 from tesoro.operators.models import OneVsRest, OneVsRestModel, argmax, load_json, save_json
-from tesoro.operators.splits import holdout_split
+from tesoro.operators.splits import holdout_split, stratified_folds
 from tesoro.operators.vectorize import TfidfFeatures, word_terms
 from tesoro.plans.common import KEY, LABEL, TEXT, lemmas, orders, spanish_stopwords
 from tesoro.session import run_dir, work_dir
@@ -61,19 +62,40 @@ def order_spec(spark: SparkSession, data_dir: str) -> OrderFeatures:
                          lemmas(spark, data_dir))
 
 
+def stored_orders(spark: SparkSession, data_dir: str, root: str, spec: OrderFeatures, seed: int = SEED,
+                  labelled_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Current orders with ``split``, ``h`` and lexicon ``tokens``, written once for all fits; and the label codes."""
+    df = orders(spark, data_dir, [TEXT, LABEL, *CODED_COLUMNS, *NUMERIC_CODES])
+    rows = df.where(F.col(LABEL).isNotNull()) if labelled_only else df
+    rows = materialize(spec.tokens(holdout_split(rows, KEY, seed)), os.path.join(root, "orders"))
+    return rows, L.encode_labels(rows, KEY, LABEL)
+
+
+def fit_design(spec: OrderFeatures, rows: DataFrame, codes: DataFrame, fit_on: Column, root: str,
+               keep: Sequence[str] = ("split", "h")) -> OrderDesign:
+    """Fit the feature model on the labelled rows where ``fit_on`` holds; write the feature table of all ``rows`` under ``root``."""
+    model = spec.fit(rows.where(fit_on & F.col(LABEL).isNotNull()), codes)
+    model.lexicon = materialize(model.lexicon, os.path.join(root, "lexicon"))
+    return OrderDesign(spec, model, materialize(model.transform(rows, keep=keep), os.path.join(root, "features")), root)
+
+
 def order_design(spark: SparkSession, data_dir: str, name: str, seed: int = SEED,
                  labelled_only: bool = True) -> OrderDesign:
     """Split current orders, fit the feature model on training rows and write the feature table."""
-    df = orders(spark, data_dir, [TEXT, LABEL, *CODED_COLUMNS, *NUMERIC_CODES])
-    codes = L.encode_labels(df, KEY, LABEL)
-    rows = df.where(F.col(LABEL).isNotNull()) if labelled_only else df
-    split = holdout_split(rows, KEY, seed)
-    spec = order_spec(spark, data_dir)
-    train = split.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
-    model = spec.fit(train, codes)
-    root = run_dir(spark, name)
-    table = materialize(model.transform(split, keep=["split", "h"]), os.path.join(root, "features"))
-    return OrderDesign(spec, model, table, root)
+    root, spec = run_dir(spark, name), order_spec(spark, data_dir)
+    rows, codes = stored_orders(spark, data_dir, root, spec, seed, labelled_only)
+    return fit_design(spec, rows, codes, F.col("split") == "train", root)
+
+
+def fold_designs(spark: SparkSession, data_dir: str, name: str, k: int, seed: int = SEED) -> list[OrderDesign]:
+    """For each of ``k`` class-stratified folds of the training orders, features fitted without that fold.
+
+    A lexicon that had seen a held-out order's label would give the label away in its class scores.
+    """
+    root, spec = run_dir(spark, name), order_spec(spark, data_dir)
+    rows, codes = stored_orders(spark, data_dir, root, spec, seed)
+    train = materialize(stratified_folds(rows.where(F.col("split") == "train"), KEY, LABEL, "h", k), os.path.join(root, "folds"))
+    return [fit_design(spec, train, codes, F.col("fold") != f, os.path.join(root, f"fold-{f}"), ["fold"]) for f in range(k)]
 
 
 def _with_tfidf(design: OrderDesign, max_terms: int | None = None) -> tuple[DataFrame, object]:
@@ -208,7 +230,7 @@ def train_order_classifier(spark: SparkSession, data_dir: str, trees: int = 60,
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save (classifier, codes, lexicon, scaling), reload and rescore the test orders; compare both."""
+    """Fit, save (classifier, codes, lexicon, word lists, scaling), reload and rescore the test orders; compare both."""
     design = order_design(spark, data_dir, "model_roundtrip")
     data = _assemble(design, "scores")
     model = RandomForestClassifier(numTrees=30, maxDepth=10, labelCol="target", seed=SEED).fit(
@@ -222,7 +244,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         design.split("test").select(KEY), KEY, "left_semi")
     before = model.transform(data.where(F.col("split") == "test")).select(
         KEY, F.col("prediction").cast("int").alias("before"))
-    loaded_fm = OrderFeaturesModel.load(spark, fm_path, order_spec(spark, data_dir))
+    loaded_fm = OrderFeaturesModel.load(spark, fm_path)
     loaded_clf = RandomForestClassificationModel.load(clf_path)
     cols = load_json(spark, os.path.join(design.root, "manifest"))["columns"]
     rebuilt = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(

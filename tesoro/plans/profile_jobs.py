@@ -181,3 +181,20 @@ def split_class_counts(spark: SparkSession, data_dir: str, seed: int = 12345) ->
     """Train and test sizes per class after the holdout split."""
     df = holdout_split(orders(spark, data_dir, [LABEL]), KEY, seed)
     return df.groupBy(LABEL, "split").agg(F.count(F.lit(1)).alias("n"))
+
+
+def slice_rows(spark: SparkSession, data_dir: str, n: int = 10, i: int = 6311) -> DataFrame:
+    """The first ``n``, the last ``n`` and the ``i``-th current order by order id, to look at raw descriptions.
+
+    Each slice is a top-k pick, so no task sorts all orders.
+    """
+    cur = orders(spark, data_dir)
+    total = cur.count()
+    row = F.row_number().over(Window.orderBy(KEY))
+
+    def part(name: str, rows: DataFrame, before: int) -> DataFrame:
+        return rows.select(F.lit(name).alias("slice"), (row - 1 + before).cast("bigint").alias("position"), KEY, TEXT)
+
+    first = part("first", cur.orderBy(KEY).limit(n), 0)
+    last = part("last", cur.orderBy(F.desc(KEY)).limit(n), max(total - n, 0))
+    return first.unionByName(last).unionByName(part("nth", cur.orderBy(KEY).offset(i).limit(1), i))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tesoro.operators import encoders as E
 from tesoro.operators.splits import holdout_split
+from tesoro.operators.vectorize import TfidfFeatures, word_terms
 from tesoro.session import run_dir
 from tesoro.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def salary_design(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple
     df = holdout_split(df, KEY, seed)
     cats = E.categories(df.where(F.col("split") == "train"), CATEGORICAL)
     table = df.select("*", *E.dummy_columns(cats)).withColumn("label", F.col(LABEL).cast("double"))
-    dummies = [E.safe_name(E.dummy_feature_name(c, v)) for c, vals in cats.items() for v in vals]
+    dummies = [name for _, _, name in E.dummy_slots(cats)]
     return table, dummies, list(SCORES)
 
 
@@ -63,12 +64,14 @@ def salary_random_forest(spark: SparkSession, data_dir: str, trees: int = 100, d
 
 
 def salary_flag_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Boosted trees on coded columns, scores and gloss length; saves the model and the test predictions."""
+    """Boosted trees on coded columns, scores and the words of the gloss; saves the models and the test predictions."""
     table, dummies, scores = salary_design(spark, data_dir)
-    table = table.withColumn("glosa_words", F.regexp_count(F.coalesce("glosa", F.lit("")), F.lit(r"(?U)\S+")))
+    table = table.withColumn("terms", word_terms("glosa"))
+    words = TfidfFeatures("terms", "glosa_words").fit(table.where(F.col("split") == "train"), KEY)
     gbt = GBTClassifier(maxDepth=3, maxIter=60, stepSize=0.1, seed=SEED)
-    out, model = _fit_score(gbt, table, dummies + scores + ["glosa_words"])
+    out, model = _fit_score(gbt, words.transform(table), dummies + scores + ["glosa_words"])
     root = out_dir or run_dir(spark, "salary_flag_classifier")
+    words.write().save(os.path.join(root, "gloss_words"))
     model.write().save(os.path.join(root, "model"))
     preds = out.select(KEY, "p_salary", (F.col("p_salary") >= 0.5).cast("int").alias("predicted"))
     preds.write.mode("errorifexists").parquet(os.path.join(root, "test_predictions"))

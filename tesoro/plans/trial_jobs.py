@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesoro.operators import trials as TR
+from tesoro.session import run_dir
 from tesoro.sources.tables import read_table
 
 
@@ -40,6 +44,11 @@ def search_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.search_history(_trials(spark, data_dir))
 
 
-def resume_trials(spark: SparkSession, data_dir: str, n_planned: int = 100) -> DataFrame:
-    """Trials of each study still to run after a stop, repeats in the log counted once."""
-    return TR.trials_to_run(_trials(spark, data_dir), n_planned)
+def resume_trials(spark: SparkSession, data_dir: str, n_planned: int = 100, queue_path: str | None = None) -> DataFrame:
+    """Trials of each study still to run after a stop, repeats in the log counted once.
+
+    They are appended to the queue at ``queue_path`` (a new one by default), from which workers take them.
+    """
+    path, batch = queue_path or os.path.join(run_dir(spark, "trials"), "queue"), uuid.uuid4().hex
+    TR.trials_to_run(_trials(spark, data_dir), n_planned).withColumn("batch", F.lit(batch)).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("batch") == batch).drop("batch")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tesoro.operators import lexicon as L
 from tesoro.operators import metrics as M
 from tesoro.operators.splits import holdout_split, seeded_hash, stratified_folds
 from tesoro.plans.common import KEY, LABEL, TEXT, lemmas, lexicon_tokens, orders, spanish_stopwords
+from tesoro.session import run_dir
 
 SEED = 12345
 
@@ -99,3 +102,24 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     mean = rows.agg(F.lit(None).cast("int").alias("fold"), F.sum("n").alias("n"), F.avg("accuracy").alias("accuracy"),
                     F.avg("kappa").alias("kappa"))
     return rows.unionByName(mean)
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
+    """Labelled orders whose class differs from the one that the other orders' wording suggests, for clerks to check.
+
+    Orders are dealt into ``groups`` by a hash, and each group is judged by naive Bayes fitted on the others, so an order's
+    own class never speaks for itself. ``margin`` says by how much the suggested class is likelier (log scale).
+    """
+    df = _labelled_split(spark, data_dir, clean=True).select(KEY, LABEL, "tokens", (F.col("h") % groups).alias("fold"))
+    path = run_dir(spark, "suspect-labels")
+    df.write.parquet(path)
+    df = spark.read.parquet(path)
+    found = []
+    for f in range(groups):
+        own = df.where(F.col("fold") == f)
+        scores = B.log_joint(B.fit(df.where(F.col("fold") != f), KEY, LABEL, "tokens"), own, KEY, LABEL, "tokens")
+        best = L.argmax_scores(scores, KEY, LABEL, "log_joint").select(KEY, F.col(LABEL).alias("suggested_class"), F.col("log_joint").alias("_best"))
+        wrong = own.select(KEY, LABEL).join(best, KEY).where(F.col(LABEL) != F.col("suggested_class"))
+        found.append(wrong.join(scores, [KEY, LABEL], "left").select(
+            KEY, LABEL, "suggested_class", (F.col("_best") - F.col("log_joint")).alias("margin")))
+    return reduce(DataFrame.unionByName, found)
