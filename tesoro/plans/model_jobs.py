@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
@@ -95,7 +96,8 @@ def fold_designs(spark: SparkSession, data_dir: str, name: str, k: int, seed: in
     root, spec = run_dir(spark, name), order_spec(spark, data_dir)
     rows, codes = stored_orders(spark, data_dir, root, spec, seed)
     train = materialize(stratified_folds(rows.where(F.col("split") == "train"), KEY, LABEL, "h", k), os.path.join(root, "folds"))
-    return [fit_design(spec, train, codes, F.col("fold") != f, os.path.join(root, f"fold-{f}"), ["fold"]) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return list(pool.map(lambda f: fit_design(spec, train, codes, F.col("fold") != f, os.path.join(root, f"fold-{f}"), ["fold"]), range(k)))
 
 
 def _with_tfidf(design: OrderDesign, max_terms: int | None = None) -> tuple[DataFrame, object]:
