@@ -75,7 +75,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as parts of training sequences of 2,048 words."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return packing.pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), share_sources=True)
 
 
 def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

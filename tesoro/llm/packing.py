@@ -5,6 +5,10 @@ it. A sequence takes at most one document of a source and one of a cluster of du
 and the search goes on through the sequences in order of their room until one is compatible. Documents longer than a
 sequence are cut between words; only their last part shares one.
 
+Where one source has a large part of all documents, that rule would leave most sequences half empty. With
+``share_sources``, a source has several bits instead: as many as its share of the group would give a sequence filled with
+documents of that size, one at least. Copies are kept apart in any case; drop them first where there are very many.
+
 Documents are dealt by a hash of their id into groups of about ``group_chars`` characters, and packed group by group.
 Null and blank texts take no room but keep a place. Null sources, and null clusters, don't conflict.
 """
@@ -13,6 +17,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
+from collections import Counter
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,27 +57,45 @@ def best_fit(sizes: list[int], conflicts: list[int], capacity: int) -> list[int]
     return placed
 
 
-def pack_group(docs: pd.DataFrame, capacity: int) -> pd.DataFrame:
+def source_slots(share: float, n_words: int, capacity: int) -> int:
+    """How many documents of ``n_words`` words a source with this share of all documents may have in one sequence."""
+    return max(1, ceil(share * capacity / max(1, n_words)))
+
+
+def conflict_bits(items: list[tuple], share: dict[int, float], copied: set[int], capacity: int) -> list[int]:
+    """The bitmap of each item; its last two fields are source and cluster. Sources without a ``share`` have one bit."""
+    bit: dict[tuple[str, int, int], int] = {}
+    seen: Counter[int] = Counter()
+    out = []
+    for item in items:
+        source, cluster, keys = *item[-2:], []
+        if source >= 0:
+            keys.append(("source", source, seen[source] % source_slots(share.get(source, 0.0), -item[0], capacity)))
+            seen[source] += 1
+        if cluster in copied:
+            keys.append(("cluster", cluster, 0))
+        out.append(sum(1 << bit.setdefault(key, len(bit)) for key in keys))
+    return out
+
+
+def pack_group(docs: pd.DataFrame, capacity: int, share_sources: bool) -> pd.DataFrame:
     """One row for each document part of a group, with its sequence and its place there."""
-    source = pd.factorize(docs["source"])[0]
-    cluster = pd.factorize(docs["cluster"])[0]
-    repeated = docs["cluster"].duplicated(keep=False).to_numpy() & (docs["cluster"] != 0).to_numpy()
-    shift = int(source.max(initial=-1)) + 1
-    items = []
+    source, cluster = pd.Series(pd.factorize(docs["source"])[0]), docs["cluster"]
+    share = (source.value_counts() / len(docs)).to_dict() if share_sources else {}
+    copied = set(cluster[cluster.duplicated() & (cluster != 0)])
     ids = [None if i is None else int(i) for i in docs["doc_id"]]
-    for doc_id, text, s, c, again in zip(ids, docs["text"], source.tolist(), cluster.tolist(), repeated.tolist()):
-        bits = (1 << s if s >= 0 else 0) | (1 << (shift + c) if again else 0)
-        items += [(-n, doc_id, part, bits, piece) for part, (n, piece) in enumerate(parts_of(text, capacity))]
-    items.sort(key=lambda x: (x[0], x[1] is None, x[1] or 0, x[2], x[4]))
-    placed = best_fit([-x[0] for x in items], [x[3] for x in items], capacity)
+    items = [(-n, doc_id, part, text, s, c) for doc_id, whole, s, c in zip(ids, docs["text"], source.tolist(), cluster.tolist())
+             for part, (n, text) in enumerate(parts_of(whole, capacity))]
+    items.sort(key=lambda x: (x[0], x[1] is None, x[1] or 0, x[2], x[3]))
+    placed = best_fit([-x[0] for x in items], conflict_bits(items, share, copied, capacity), capacity)
     out = pd.DataFrame({"sequence": placed, "doc_id": pd.array([x[1] for x in items], "Int64"),
-                        "part": [x[2] for x in items], "n_words": [-x[0] for x in items], "text": [x[4] for x in items]})
+                        "part": [x[2] for x in items], "n_words": [-x[0] for x in items], "text": [x[3] for x in items]})
     out["slot"] = out.groupby("sequence").cumcount()
     out["sequence"] = str(docs["batch"].iloc[0]) + "-" + out["sequence"].astype(str)
     return out[["sequence", "slot", "doc_id", "part", "n_words", "text"]]
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, group_chars: int = 4_000_000) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, group_chars: int = 4_000_000, share_sources: bool = False) -> DataFrame:
     """``docs`` (``doc_id, text, source``) as parts of sequences: ``sequence, slot, doc_id, part, n_words, text``.
 
     Documents whose texts are equal but for the case of A-Z are a cluster of duplicates.
@@ -81,4 +105,4 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, group_chars: int = 4_0
     groups = total // group_chars + 1
     rows = docs.select(F.expr(f"pmod(xxhash64(doc_id), {groups})").alias("batch"), F.col("doc_id").cast("string"), text.alias("text"), "source",
                        F.when(F.btrim(text, F.lit(SPACE_CHARS)) == "", 0).otherwise(F.xxhash64(ascii_lower(text))).alias("cluster"))
-    return rows.groupBy("batch").applyInPandas(lambda pdf: pack_group(pdf, capacity), PACKED)
+    return rows.groupBy("batch").applyInPandas(lambda pdf: pack_group(pdf, capacity, share_sources), PACKED)

@@ -94,6 +94,26 @@ def test_packing_keeps_texts_whole_and_conflicts_apart(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_shares_sequences_between_sources(spark):
+    rng = random.Random(3)
+    texts = {i: " ".join(prose(rng, rng.choice([5, 10, 20, 40]))) for i in range(900)}
+    source = {i: "large" if i % 2 else f"s{i % 50}" for i in texts}
+    docs = spark.createDataFrame([(i, t, source[i]) for i, t in texts.items()], "doc_id bigint, text string, source string")
+    rows = packing.pack_documents(docs, capacity=200, share_sources=True).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == sorted(texts.items())
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r.sequence, []).append(r)
+    for parts in sequences.values():
+        assert sum(r.n_words for r in parts) <= 200
+        for s in {source[r.doc_id] for r in parts}:
+            own = [r.n_words for r in parts if source[r.doc_id] == s]
+            share = sum(x == s for x in source.values()) / len(source)
+            assert len(own) <= packing.source_slots(share, min(own), 200)
+    # half of all documents come from one source, and yet the sequences are nearly full
+    assert sum(r.n_words for r in rows) >= 0.9 * 200 * len(sequences)
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     assert packing.best_fit([6, 5, 4, 4, 1], [1, 2, 1, 4, 8], 10) == [0, 1, 1, 0, 1]
 
