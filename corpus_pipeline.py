@@ -36,7 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, share_sources=True)
 
 
 STAGES = [
