@@ -2,7 +2,8 @@
 
 Lines are exploded with their position, normalised and hashed. Hashes found in enough documents lose all their
 lines, except in the document with the greatest id that has one; what stays is put together again by position.
-Only hashes and ids are grouped and joined, so a line that every document has costs a few bytes for each.
+Only hashes and ids are grouped and joined, so a line that every document has costs a few bytes for each. The few lines
+that make up a large part of all are looked up where they lie; only the others are shuffled to be joined.
 
 Null texts count as one empty line. Rows that repeat an id count as one document for the threshold; each loses its own lines.
 """
@@ -23,20 +24,28 @@ def line_keys(text: Column, min_chars: int) -> Column:
                        lambda x: F.struct(x["pos"].alias("pos"), F.xxhash64(x["key"]).alias("hash"), F.hash(x["key"]).alias("check")))
 
 
-def shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
-    """``doc_id`` and ``drop``, the positions of its lines to drop, for the documents that have any."""
+def shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int, min_chars: int, frequent: int) -> DataFrame:
+    """``doc_id`` and ``drop``, the positions of its lines to drop, for the documents that have any.
+
+    A line is frequent if one in ``frequent`` of all rows has it, so there are at most as many such lines.
+    """
     path = run_dir(spark, "line-hashes")
     docs.select("doc_id", F.explode(line_keys(whole_text(), min_chars)).alias("line")).select("doc_id", "line.*").write.parquet(path)
     lines = spark.read.parquet(path)
-    common = (lines.select("hash", "check", "doc_id").distinct().groupBy("hash", "check")
-              .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")).where(F.col("documents") >= min_documents))
-    return (lines.join(common, ["hash", "check"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    (lines.select("hash", "check", "doc_id").distinct().groupBy("hash", "check")
+     .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")).where(F.col("documents") >= min_documents)
+     .write.parquet(f"{path}-shared"))
+    common, key = spark.read.parquet(f"{path}-shared"), ["hash", "check"]
+    is_frequent = F.col("documents") * frequent >= lines.count()
+    top = F.broadcast(common.where(is_frequent).select(*key, "keeper"))  # at most ``frequent`` rows
+    others = lines.join(top.select(*key), key, "left_anti").join(common.where(~is_frequent).select(*key, "keeper"), key)
+    return (lines.join(top, key).unionByName(others).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("doc_id").agg(F.collect_set("pos").alias("drop")))
 
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 3, min_chars: int = 20) -> DataFrame:
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 3, min_chars: int = 20, frequent: int = 1000) -> DataFrame:
     """``docs`` as a struct ``row``, with ``n_lines``, ``n_dropped`` and the text that stays as ``kept_text``."""
-    drops = shared_lines(spark, docs, min_documents, min_chars).select(F.col("doc_id").alias("drop_id"), "drop")
+    drops = shared_lines(spark, docs, min_documents, min_chars, frequent).select(F.col("doc_id").alias("drop_id"), "drop")
     rows = docs.select(F.col("doc_id").alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
 

@@ -81,10 +81,11 @@ def test_quality_counts_and_verdict(spark):
     assert rows[7].clean_text == PROSE
 
 
-def test_shared_lines_stay_in_the_last_document_only(spark):
+@pytest.mark.parametrize("frequent", [0, 4, 1000])
+def test_shared_lines_stay_in_the_last_document_only(spark, frequent):
     shared = "This Line is Long Enough to count"
     texts = {1: f"{shared}\none", 2: f"two\n  {shared.lower()}\t\n{shared}", 3: f"{shared}", 4: "short\nfour", 5: "short\n", 6: "short"}
-    rows = {r.row.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in line_dedup.drop_shared_lines(spark, table(spark, texts)).collect()}
+    rows = {r.row.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in line_dedup.drop_shared_lines(spark, table(spark, texts), frequent=frequent).collect()}
     assert rows == {1: (2, 1, "one"), 2: (3, 2, "two"), 3: (1, 0, shared), 4: (2, 0, "short\nfour"), 5: (2, 0, "short\n"), 6: (1, 0, "short")}
 
 
