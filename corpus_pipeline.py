@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before it kept and returns them in the same columns, but for the last,
-which returns parts of sequences. Each result is written to the shared folder and read again, so a lost machine or
+which returns parts of sequences. Between line dedup and near duplicates, a further column has the lines that only one
+document still holds, so that they outlast it. Each result is written to the shared folder and read again, so a lost machine or
 a failed stage costs no more than that stage.
 """
 
@@ -21,12 +22,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that three or more documents have, but in one of them."""
-    return line_dedup.without_shared_lines(spark, docs)
+    return line_dedup.without_shared_lines(spark, docs, with_last=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.keep_one_of_each(spark, docs)
+    """Keep the newest document of each group of near duplicates, and of the others the shared lines that only they still hold.
+
+    Shared lines stay in the newest document that has them, so that most of them are in the one that is kept.
+    """
+    return near_duplicates.keep_one_of_each(spark, docs, largest=True, remainder="last_lines")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,9 +24,11 @@ def line_keys(text: Column, min_chars: int) -> Column:
                        lambda x: F.struct(x["pos"].alias("pos"), F.xxhash64(x["key"]).alias("hash"), F.hash(x["key"]).alias("check")))
 
 
-def shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int, min_chars: int, frequent: int) -> DataFrame:
+def shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int, min_chars: int, frequent: int, with_last: bool) -> DataFrame:
     """``doc_id`` and ``drop``, the positions of its lines to drop, for the documents that have any.
 
+    ``with_last`` adds ``last``, the positions of shared lines that stay in this document only, and the documents that have such lines.
+
     A line is frequent if one in ``frequent`` of all rows has it, so there are at most as many such lines.
     """
     path = run_dir(spark, "line-hashes")
@@ -39,13 +41,19 @@ def shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int, min_c
     is_frequent = F.col("documents") * frequent >= lines.count()
     top = F.broadcast(common.where(is_frequent).select(*key, "keeper"))  # at most ``frequent`` rows
     others = lines.join(top.select(*key), key, "left_anti").join(common.where(~is_frequent).select(*key, "keeper"), key)
-    return (lines.join(top, key).unionByName(others).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-            .groupBy("doc_id").agg(F.collect_set("pos").alias("drop")))
+    placed, is_last = lines.join(top, key).unionByName(others), F.col("doc_id").eqNullSafe(F.col("keeper"))
+    if with_last:
+        return placed.groupBy("doc_id").agg(F.collect_set(F.when(~is_last, F.col("pos"))).alias("drop"), F.collect_set(F.when(is_last, F.col("pos"))).alias("last"))
+    return placed.where(~is_last).groupBy("doc_id").agg(F.collect_set("pos").alias("drop"))
+
 
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 3, min_chars: int = 20, frequent: int = 1000,
+                      with_last: bool = False) -> DataFrame:
+    """``docs`` as a struct ``row``, with ``n_lines``, ``n_dropped`` and the text that stays as ``kept_text``.
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 3, min_chars: int = 20, frequent: int = 1000) -> DataFrame:
-    """``docs`` as a struct ``row``, with ``n_lines``, ``n_dropped`` and the text that stays as ``kept_text``."""
-    drops = shared_lines(spark, docs, min_documents, min_chars, frequent).select(F.col("doc_id").alias("drop_id"), "drop")
+    ``with_last`` adds ``last_lines``: the shared lines that only this document still has, or null.
+    """
+    drops = shared_lines(spark, docs, min_documents, min_chars, frequent, with_last).withColumnRenamed("doc_id", "drop_id")
     rows = docs.select(F.col("doc_id").alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
 
@@ -57,11 +65,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int =
     whole = F.struct((F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint").alias("n_lines"),
                      F.lit(0).cast("bigint").alias("n_dropped"), text.alias("kept_text"))
     joined = rows.join(drops, F.col("row_id").eqNullSafe(F.col("drop_id")), "left")
-    return joined.select("row", F.when(F.col("drop").isNull(), whole).otherwise(bind(F.split(text, "\n"), kept)).alias("out")).select("row", "out.*")
+    out = F.when(F.col("drop").isNull(), whole).otherwise(bind(F.split(text, "\n"), kept)).alias("out")
+    if with_last:
+        last = bind(F.split(text, "\n"), lambda lines: F.array_join(F.transform(F.sort_array("last"), lambda i: F.get(lines, i)), "\n"))
+        return joined.select("row", out, F.when(F.size("last") > 0, last).alias("last_lines")).select("row", "out.*", "last_lines")
+    return joined.select("row", out).select("row", "out.*")
 
 
-def without_shared_lines(spark: SparkSession, docs: DataFrame, **limits: int) -> DataFrame:
-    """``docs`` with the shared lines gone from ``text``, in the same columns. Null texts stay null."""
-    out = drop_shared_lines(spark, docs, **limits)
+def without_shared_lines(spark: SparkSession, docs: DataFrame, with_last: bool = False, **limits: int) -> DataFrame:
+    """``docs`` with the shared lines gone from ``text``, in the same columns; ``with_last`` adds ``last_lines``. Null texts stay null."""
+    out = drop_shared_lines(spark, docs, with_last=with_last, **limits)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept_text"))
-    return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns], *["last_lines"] * with_last)

@@ -222,8 +222,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, by: Similarity = Simil
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, by: Similarity = Similarity()) -> DataFrame:
-    """``docs`` without the documents that are near duplicates of one with a smaller id. Rows that repeat an id stay together."""
-    dropped = near_duplicates(spark, docs, by).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, by: Similarity = Similarity(), largest: bool = False, remainder: str | None = None) -> DataFrame:
+    """``docs`` with only the smallest id of each group of near duplicates, or the ``largest``. Rows that repeat an id stay together.
+
+    ``remainder`` names a column with the part of a text that no other document has: where it isn't null, a document
+    that would be dropped stays with that part as its text. The column itself isn't returned.
+    """
+    groups = near_duplicates(spark, docs, by)
+    if largest:
+        dropped = groups.select("doc_id").subtract(groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id"))
+    else:
+        dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
+    dropped = dropped.withColumnRenamed("doc_id", "dropped_id")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    if remainder is None:
+        return rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    part, whole = F.col(f"row.`{remainder}`"), F.col("dropped_id").isNull()
+    text = F.when(whole, F.col("row.text")).otherwise(part)
+    return rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left").where(whole | part.isNotNull()).select(
+        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != remainder])

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tesoro.llm import bpe_codec, near_duplicates, packing, toxicity
 from tesoro.llm.components import components
 
@@ -53,6 +54,18 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_shared_lines_outlast_near_duplicates(spark):
+    rng = random.Random(8)
+    first, second = (" ".join(prose(rng, 12)) for _ in range(2))
+    a, b, c, d = (" ".join(prose(rng, 200)) for _ in range(4))
+    texts = {1: f"{a}\n{first}", 2: f"{b}\n{first}", 5: f"{a} more\n{first}",  # the last holder is a copy of an older document
+             3: f"{c}\n{second}", 4: f"{d}\n{second}", 6: f"{c} more\n{second}", 7: f"{c} less"}  # and here of a newer one without the line
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_shared_lines(spark, docs, ""), "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {2: b, 4: d, 5: texts[5], 6: second, 7: texts[7]}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     roots = {r.node: r.root for r in components(spark, links).collect()}
