@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.session import run_dir
 
 
+def link_state(edges: DataFrame) -> Row:
+    """Number and checksum of the links ``v, u``. The sum is exact, so it is the same in whatever order rows are added up."""
+    return edges.agg(F.count("*").alias("links"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)")).alias("checksum")).first()
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (columns ``a, b``) but the roots; a root is its component's smallest node.
 
@@ -20,8 +25,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     while True:
         edges.write.parquet(f"{path}/{turn}")
         edges = spark.read.parquet(f"{path}/{turn}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u") / 2.0**32)).first()
-        if before is not None and state[0] == before[0] and (not state[0] or abs(state[1] - before[1]) < 1e-3):
+        state = link_state(edges)
+        if state == before:
             return edges.select(F.col("v").alias("node"), F.col("u").alias("root"))
         before, turn = state, turn + 1
         both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))

@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tesoro.llm import bpe_codec, near_duplicates, packing, toxicity
-from tesoro.llm.components import components
+from tesoro.llm.components import components, link_state
 
 SYLLABLES = ["ba", "ko", "ri", "tu", "me", "sa", "lo", "ni", "pe", "dra"]
 
@@ -72,6 +72,13 @@ def test_components_of_a_long_chain(spark):
     assert roots == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
+def test_links_have_the_same_state_in_any_order(spark):
+    links = spark.range(300_000).selectExpr("id + 1 AS v", "id AS u")
+    states = {link_state(links.repartition(n, (links.v * n) % 101)) for n in (3, 8, 24)}
+    assert len(states) == 1
+    assert link_state(links.where("v != 7")) not in states
+
+
 def test_codec_equals_the_tokenizer_library(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
