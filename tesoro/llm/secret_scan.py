@@ -106,7 +106,7 @@ def _random_part(value: Column, of: CharacterClass) -> Column:
 
 
 def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED) -> Column:
-    """All spans in ``text`` by start, then kind. A random string that overlaps its neighbour in that order isn't repeated."""
+    """All spans in ``text`` by start, then kind. A random string that lies within another span isn't repeated."""
     def fixed(pattern: str, kind: str, rank: int) -> Column:
         return F.transform(matches(text, pattern), lambda m: _span(m["start"], m["start"] + F.char_length(m["value"]), kind, rank))
 
@@ -121,11 +121,21 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allo
         found.append(F.transform(F.filter(parts, lambda p: p["part"].isNotNull()), lambda p: _span(
             p["start"] + p["part"]["first"], p["start"] + p["part"]["last"] + of.window, of.kind, rank)))
 
-    def clear(spans: Column) -> Column:
-        return F.filter(spans, lambda s, i: (s["rank"] < len(BASE_KINDS)) | ~(
-            F.coalesce(F.get(spans, i - 1)["end"] > s["start"], F.lit(False)) | F.coalesce(F.get(spans, i + 1)["start"] < s["end"], F.lit(False))))
+    return F.sort_array(uncovered(F.concat(*found).cast(SPANS)))
 
-    return bind(F.sort_array(F.concat(*found).cast(SPANS)), clear)
+
+def uncovered(spans: Column) -> Column:
+    """``spans`` without the random strings that another span covers whole; of equal ones, the first kind stays."""
+    kind = f"struct<kept:{SPANS},reach:bigint>"
+    # the longest first among those that start together, so that whatever covers a span comes before it
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["rank"].alias("rank"), s["kind"].alias("kind"))))
+
+    def step(s: Column, x: Column) -> Column:
+        span = F.struct(x["start"].alias("start"), x["rank"].alias("rank"), (-x["back"]).alias("end"), x["kind"].alias("kind"))
+        return F.when((x["rank"] >= len(BASE_KINDS)) & (-x["back"] <= s["reach"]), s).otherwise(
+            F.struct(F.array_append(s["kept"], span).alias("kept"), F.greatest(s["reach"], -x["back"]).alias("reach")).cast(kind))
+
+    return F.aggregate(ordered, F.struct(F.array().alias("kept"), F.lit(-1).alias("reach")).cast(kind), step, lambda s: s["kept"])
 
 
 def span_text(spans: Column) -> Column:

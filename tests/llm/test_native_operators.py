@@ -55,6 +55,17 @@ def test_secret_spans_and_masking(spark):
     assert masked[2] == texts[2]
 
 
+def test_overlapping_secrets_are_kept_whole(spark):
+    # credentials made up for the test
+    upper = "0F1E2D3C4B5A69788796A5B4C3D2E1F0"
+    mixed = "aZ3kP9qLm2Xv8RtYw5Bn7C/AKIA" + "Q7W2E8R4T9Y1U5I3" + "/d1FgH6jS0xKvN4"
+    both = "0123456789ABCDEF0123-aZ3kP9qLm2Xv8RtYw5Bn7Cd1Fg"  # the first part is random by itself, too
+    texts = [f"k {upper}{upper} end", f"k {mixed} end", f"k {both} end"]
+    assert [r.text for r in secret_scan.mask_secrets(table(spark, texts)).orderBy("doc_id").collect()] == ["k [SECRET] end"] * 3
+    spans = {r.doc_id: [s["kind"] for s in r.spans] for r in secret_scan.scan_secrets(table(spark, texts)).collect()}
+    assert spans == {0: ["random_hex"], 1: ["random_base64", "access"], 2: ["random_base64"]}
+
+
 def test_running_starts_over_many_elements(spark):
     got = spark.range(1).select(running_starts(F.expr("transform(sequence(1, 1000), x -> CAST(x AS BIGINT))"), 7).alias("s")).first().s
     assert got == [i * (i + 1) // 2 for i in range(1000)]
