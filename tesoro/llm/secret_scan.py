@@ -4,7 +4,8 @@ Three forms are recognised by pattern: an assignment such as ``token = ...``, a
 hexadecimal string. Other secrets have no form of their own but look random, so every long candidate string
 is also measured: a window slides over it and keeps the Shannon entropy of its characters up to date from the
 counts of the character that enters and the one that leaves. Each character class (hexadecimal, base 64) has
-its own window and threshold, and strings on an allow-list (plain words, numbers, UUIDs, placeholders) are left out.
+its own window and threshold. Strings that are plain words, numbers or UUIDs as a whole are left out, and so are
+those whose random part is a placeholder.
 
 Null and blank texts have no spans. Positions count code points from 0, ends are exclusive.
 """
@@ -41,13 +42,18 @@ CLASSES = (
     CharacterClass("random_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", 20, 3.0),
     CharacterClass("random_base64", r"[A-Za-z0-9+/_-]{24,}", 24, 3.9),
 )
-#: Whole candidates that aren't secrets: words, numbers, UUIDs, lower-case paths and names, placeholders.
+#: Whole candidates that aren't secrets: words (in one case, or with capitals where words start), numbers, UUIDs, lower-case paths and names.
 ALLOWED = (
-    r"^[A-Za-z_/+-]+$",
+    r"^(?!.*(?:[a-z][A-Z](?![a-z])|[A-Z]{2}[a-z]))[A-Za-z_/+-]+$",
     r"^[0-9/_+-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^([a-z]+|[0-9]+)([/_-]+([a-z]+|[0-9]+))*$",
-    r"(?i)example|placeholder|xxxx|0000",
+)
+#: Random parts that aren't secrets: with a word such as EXAMPLE grown into the string, or long filling. A word that stands
+#: by itself, as in a path, says nothing about the string beside it, and a few equal characters also occur by chance.
+PLACEHOLDERS = (
+    r"(?<![A-Za-z0-9])(?=[A-Za-z]*(?:[0-9]|[a-z][A-Z]{2}|[A-Z]{2}[a-z]))[A-Za-z0-9]*(?i:example|placeholder)",
+    r"(?i)x{8}|0{8}",
 )
 
 
@@ -105,7 +111,8 @@ def _random_part(value: Column, of: CharacterClass) -> Column:
     return F.aggregate(F.split(value, ""), zero, step, lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
 
-def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED) -> Column:
+def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED,
+                 placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
     """All spans in ``text`` by start, then kind. A random string that lies within another span isn't repeated."""
     def fixed(pattern: str, kind: str, rank: int) -> Column:
         return F.transform(matches(text, pattern), lambda m: _span(m["start"], m["start"] + F.char_length(m["value"]), kind, rank))
@@ -114,11 +121,13 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allo
         F.filter(matches(text, ASSIGNMENT), lambda m: F.char_length(F.regexp_extract(m["value"], ASSIGNMENT, 2)) >= 6),
         lambda m: _span(m["start"], m["start"] + F.char_length(m["value"]), "assign", 0))
     found = [assigned, fixed(ACCESS_KEY, "access", 1), fixed(HEX_STRING, "hex", 2)]
-    listed = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
+    listed, filled = ("|".join(f"(?:{p})" for p in patterns) or r"(?!)" for patterns in (allowed, placeholders))
     for rank, of in enumerate(classes, start=len(BASE_KINDS)):
         candidates = F.filter(matches(text, of.pattern), lambda m: ~m["value"].rlike(listed))
-        parts = F.transform(candidates, lambda m: F.struct(m["start"].alias("start"), _random_part(m["value"], of).alias("part")))
-        found.append(F.transform(F.filter(parts, lambda p: p["part"].isNotNull()), lambda p: _span(
+        parts = F.transform(candidates, lambda m: F.struct(m["start"].alias("start"), m["value"].alias("value"), _random_part(m["value"], of).alias("part")))
+        random = F.filter(parts, lambda p: p["part"].isNotNull() & ~F.substring(
+            p["value"], p["part"]["first"] + 1, p["part"]["last"] - p["part"]["first"] + of.window).rlike(filled))
+        found.append(F.transform(random, lambda p: _span(
             p["start"] + p["part"]["first"], p["start"] + p["part"]["last"] + of.window, of.kind, rank)))
 
     return F.sort_array(uncovered(F.concat(*found).cast(SPANS)))

@@ -66,6 +66,19 @@ def test_overlapping_secrets_are_kept_whole(spark):
     assert spans == {0: ["random_hex"], 1: ["random_base64", "access"], 2: ["random_base64"]}
 
 
+def test_words_beside_a_secret_do_not_excuse_it(spark):
+    # credentials made up for the test
+    key = "aZ3kP9qLm2Xv8RtYw5Bn7Cd1Fg"
+    secrets = [f"see /examples/config/{key} end", f"k {key}0000{key} end", "k qZtkPwqLmRXvGRtYwSBnJCdKFgHs end"]
+    others = [f"k {key}EXAMPLEKEY end", "k getElementByIdAndClassName/HttpRequestBody end", "k OPTIONS_FOR_JUDGING_MY_QUICK_WIZARDS end",
+              "k 3f2a9c1e-5b7d-4e80-9a6c-d1f2e3b4a5c6 end"]
+    spans = {r.doc_id: [t[s["start"]:s["end"]] for s in r.spans] for r in secret_scan.scan_secrets(table(spark, secrets + others)).collect()
+             for t in [(secrets + others)[r.doc_id]]}
+    assert len(spans[0]) == 1 and spans[0][0].endswith(key)
+    assert spans[1] == [f"{key}0000{key}"] and spans[2] == ["qZtkPwqLmRXvGRtYwSBnJCdKFgHs"]
+    assert all(spans[i] == [] for i in range(len(secrets), len(spans)))
+
+
 def test_running_starts_over_many_elements(spark):
     got = spark.range(1).select(running_starts(F.expr("transform(sequence(1, 1000), x -> CAST(x AS BIGINT))"), 7).alias("s")).first().s
     assert got == [i * (i + 1) // 2 for i in range(1000)]
