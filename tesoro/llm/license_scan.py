@@ -4,7 +4,8 @@ Templates (short phrases and whole notices) and texts are cut into rolling two-w
 pairs of a place in a text and a place in a template; pairs of one occurrence share the difference of both, their
 diagonal. Votes are counted per document, template and diagonal. A phrase is found where one diagonal holds all its
 hashes. A notice may have words added or left out, so its neighbouring diagonals are merged before its share of
-votes is compared with a threshold.
+votes is compared with a threshold. Added words may change the license: the words between the first and the last vote are
+searched for restrictions, which then become part of the label, as in ``cc-by-nc-nd``.
 
 Null texts have no words; rows that share an id count as one document. Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -47,6 +48,13 @@ NOTICES = (
     Template("cc-by", "licensed under a creative commons attribution 4 0 international license"),
 )
 
+#: What a restriction adds to the label, by its word or two words.
+RESTRICTIONS = {
+    "noncommercial": "nc", "non commercial": "nc", "noderivatives": "nd", "no derivatives": "nd", "noderivs": "nd", "no derivs": "nd",
+    "noderivative": "nd", "no derivative": "nd", "sharealike": "sa", "share alike": "sa",
+}
+MAY_RESTRICT = r"(?i)commercial|deriv|alike"
+
 
 def license_words(text: Column) -> Column:
     """The words of a text; no empty ones."""
@@ -71,6 +79,17 @@ def template_places(spark: SparkSession, templates: tuple[Template, ...]) -> Dat
     return places.withColumn("bit", F.expr("shiftleft(1L, place)"))
 
 
+def restrictions(docs: DataFrame) -> DataFrame:
+    """``marked_id, marks``: place and label part of each restricting word, for the few documents that have any."""
+    def marks(words: Column) -> Column:
+        part = F.create_map(*[F.lit(x) for pair in RESTRICTIONS.items() for x in pair])
+        at = F.transform(words, lambda w, i: F.struct(i.alias("pos"), F.coalesce(part[w], part[F.concat_ws(" ", w, F.get(words, i + 1))]).alias("mark")))
+        return F.filter(at, lambda x: x["mark"].isNotNull())
+
+    found = docs.where(F.col("text").rlike(MAY_RESTRICT)).select(F.col("doc_id").alias("marked_id"), bind(license_words(whole_text()), marks).alias("marks"))
+    return found.where(F.size("marks") > 0).groupBy("marked_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+
+
 def find_notices(spark: SparkSession, docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES,
                  min_share: float = 0.75, max_shift: int = 2) -> DataFrame:
     """``doc_id, template, label, exact, start, share``: every occurrence of a template, by its first word."""
@@ -78,12 +97,17 @@ def find_notices(spark: SparkSession, docs: DataFrame, templates: tuple[Template
     grams = docs.select("doc_id", F.posexplode(pair_hashes(license_words(whole_text()))).alias("pos", "hash"))
     at = F.col("pos") - F.col("place")
     votes = (grams.join(places, "hash").groupBy("doc_id", "template", "label", "exact", "needed", at.alias("diagonal"))
-             .agg(F.bit_or("bit").alias("seen"), F.min("pos").alias("start")))
+             .agg(F.bit_or("bit").alias("seen"), F.min("pos").alias("start"), F.max("pos").alias("last")))
     phrases = votes.where((F.col("exact")) & (F.bit_count("seen") == F.col("needed")))
 
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > max_shift, F.lit(True))
     merged = (votes.where(~F.col("exact")).withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
-              .groupBy("doc_id", "template", "label", "exact", "needed", "run").agg(F.bit_or("seen").alias("seen"), F.min("start").alias("start")))
+              .groupBy("doc_id", "template", "label", "exact", "needed", "run").agg(F.bit_or("seen").alias("seen"), F.min("start").alias("start"), F.max("last").alias("last"))
+              .where(F.bit_count("seen") / F.col("needed") >= min_share))
+    within = F.filter("marks", lambda x: x["pos"].between(F.col("start"), F.col("last") + 1))
+    added = F.sort_array(F.array_distinct(F.transform(within, lambda x: x["mark"])))
+    merged = (merged.join(restrictions(docs), F.col("doc_id").eqNullSafe(F.col("marked_id")), "left")
+              .withColumn("label", F.concat_ws("-", "label", added)))
     columns = ["doc_id", "template", "label", "exact", "start", (F.bit_count("seen") / F.col("needed")).alias("share")]
-    return phrases.select(*columns).unionByName(merged.select(*columns).where(F.col("share") >= min_share))
+    return phrases.select(*columns).unionByName(merged.select(*columns))

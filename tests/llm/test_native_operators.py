@@ -124,6 +124,14 @@ def test_license_phrases_and_notices(spark):
     assert not {1, 2, 5} & found.keys()
 
 
+@pytest.mark.parametrize("added, label", [
+    ("", "cc-by"), ("-NonCommercial", "cc-by-nc"), ("-Non-Commercial", "cc-by-nc"), ("-NoDerivatives", "cc-by-nd"), ("-ShareAlike", "cc-by-sa"),
+    ("-NonCommercial-NoDerivatives", "cc-by-nc-nd"), ("-NonCommercial-ShareAlike", "cc-by-nc-sa")])
+def test_restrictions_are_part_of_the_license(spark, added, label):
+    text = f"No derivatives here. Licensed under a Creative Commons Attribution{added} 4.0 International License. Share alike."
+    assert [r.label for r in license_scan.find_notices(spark, table(spark, [text])).collect()] == [label]
+
+
 def test_edited_copies_use_the_next_document(spark):
     texts = {7: PROSE + " one", 3: "é" * 9, 20: "tiny", 11: PROSE * 30, 12: PROSE * 30}
     rows = {r.doc_id: r for r in fingerprints.compare_with_next(spark, table(spark, texts)).select(
