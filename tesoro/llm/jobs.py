@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesoro.llm import bpe_codec, fingerprints, license_scan, line_dedup, near_duplicates, packing, quality_rules, secret_scan, sharding, toxicity
+from tesoro.llm import (bpe_codec, filter_audit, fingerprints, language_id, license_scan, line_dedup, near_duplicates, packing, quality_rules, secret_scan,
+                        sharding, toxicity)
 from tesoro.llm.common import whole_text
 from tesoro.sources.tables import read_table
 
@@ -102,3 +103,18 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document; no shard has more than ``SHARD_BYTES`` of text unless it is a single document."""
     return sharding.assign_shards(spark, documents(spark, data_dir), SHARD_BYTES)
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of the filters."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return filter_audit.audit_filters(spark, docs, read_table(spark, data_dir, "labels"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from about two thirds of those whose language is known."""
+    def held_out(name: str = "doc_id") -> Column:
+        return F.coalesce(F.crc32(F.col(name).cast("string")) % 3 == 1, F.lit(False))
+
+    found = language_id.identify_languages(spark, read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), ~held_out())
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
