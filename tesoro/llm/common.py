@@ -45,22 +45,27 @@ def shingle_hashes(words: Column, k: int) -> Column:
                                        lambda _, i: F.xxhash64(F.slice(w, i + 1, k)))))
 
 
-def running_starts(lengths: Column, chunk: int = 256) -> Column:
-    """For an array of longs, the sum of the elements before each one.
+def running(values: Column, join: Callable[[Column, Column], Column], first: int = 0, chunk: int = 256) -> Column:
+    """For an array of longs, the elements before each one joined to ``first`` by ``join``.
 
-    Sums are gathered in chunks, so that a very long array isn't copied whole for each element.
+    Results are gathered in chunks, so that a very long array isn't copied whole for each element.
     """
     state = "struct<at:bigint,part:array<bigint>,parts:array<array<bigint>>>"
-    zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("part"),
+    zero = F.struct(F.lit(first).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("part"),
                     F.array().cast("array<array<bigint>>").alias("parts")).cast(state)
 
     def step(s: Column, n: Column) -> Column:
         full = F.size(s["part"]) >= chunk
-        return F.struct((s["at"] + n).alias("at"),
+        return F.struct(join(s["at"], n).alias("at"),
                         F.when(full, F.array(s["at"])).otherwise(F.array_append(s["part"], s["at"])).alias("part"),
                         F.when(full, F.array_append(s["parts"], s["part"])).otherwise(s["parts"]).alias("parts")).cast(state)
 
-    return F.aggregate(lengths, zero, step, lambda s: F.flatten(F.array_append(s["parts"], s["part"])))
+    return F.aggregate(values, zero, step, lambda s: F.flatten(F.array_append(s["parts"], s["part"])))
+
+
+def running_starts(lengths: Column, chunk: int = 256) -> Column:
+    """For an array of longs, the sum of the elements before each one."""
+    return running(lengths, lambda total, n: total + n, chunk=chunk)
 
 
 def replace_text(docs: DataFrame, text: Column, keep: Column | None = None) -> DataFrame:

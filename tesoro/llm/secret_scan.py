@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tesoro.llm.common import bind, replace_text, running_starts, whole_text
+from tesoro.llm.common import bind, replace_text, running, running_starts, whole_text
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -42,12 +42,13 @@ CLASSES = (
     CharacterClass("random_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", 20, 3.0),
     CharacterClass("random_base64", r"[A-Za-z0-9+/_-]{24,}", 24, 3.9),
 )
+#: No pattern repeats a group, as matching one would take a deeper stack for each repeat and end the process on a long text.
 #: Whole candidates that aren't secrets: words (in one case, or with capitals where words start), numbers, UUIDs, lower-case paths and names.
 ALLOWED = (
     r"^(?!.*(?:[a-z][A-Z](?![a-z])|[A-Z]{2}[a-z]))[A-Za-z_/+-]+$",
     r"^[0-9/_+-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^([a-z]+|[0-9]+)([/_-]+([a-z]+|[0-9]+))*$",
+    r"^(?!.*(?:[a-z][0-9]|[0-9][a-z]))(?![/_-])[a-z0-9/_-]+(?<![/_-])$",
 )
 #: Random parts that aren't secrets: with a word such as EXAMPLE grown into the string, or long filling. A word that stands
 #: by itself, as in a path, says nothing about the string beside it, and a few equal characters also occur by chance.
@@ -133,18 +134,20 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allo
     return F.sort_array(uncovered(F.concat(*found).cast(SPANS)))
 
 
+def with_reach(spans: Column) -> Column:
+    """Each of the sorted ``spans`` with ``reach``, the furthest end of those before it (-1 for the first)."""
+    reach = running(F.transform(spans, lambda s: s["end"]), F.greatest, first=-1)
+    return F.zip_with(spans, reach, lambda s, r: F.struct(s.alias("span"), r.alias("reach")))
+
+
 def uncovered(spans: Column) -> Column:
     """``spans`` without the random strings that another span covers whole; of equal ones, the first kind stays."""
-    kind = f"struct<kept:{SPANS},reach:bigint>"
     # the longest first among those that start together, so that whatever covers a span comes before it
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["rank"].alias("rank"), s["kind"].alias("kind"))))
-
-    def step(s: Column, x: Column) -> Column:
-        span = F.struct(x["start"].alias("start"), x["rank"].alias("rank"), (-x["back"]).alias("end"), x["kind"].alias("kind"))
-        return F.when((x["rank"] >= len(BASE_KINDS)) & (-x["back"] <= s["reach"]), s).otherwise(
-            F.struct(F.array_append(s["kept"], span).alias("kept"), F.greatest(s["reach"], -x["back"]).alias("reach")).cast(kind))
-
-    return F.aggregate(ordered, F.struct(F.array().alias("kept"), F.lit(-1).alias("reach")).cast(kind), step, lambda s: s["kept"])
+    ordered = F.transform(
+        F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["rank"].alias("rank"), s["kind"].alias("kind")))),
+        lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), (-s["back"]).alias("end"), s["kind"].alias("kind")))
+    kept = bind(ordered, lambda o: F.filter(with_reach(o), lambda x: (x["span"]["rank"] < len(BASE_KINDS)) | (x["span"]["end"] > x["reach"])))
+    return F.transform(kept, lambda x: x["span"])
 
 
 def span_text(spans: Column) -> Column:
@@ -171,11 +174,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
 def disjoint(spans: Column) -> Column:
     """Sorted spans with those that overlap merged into one, as ``array<struct<start, end>>``."""
-    kind = "struct<done:array<struct<start:bigint,end:bigint>>,start:bigint,end:bigint>"
-    zero = F.struct(F.array().alias("done"), F.lit(None).alias("start"), F.lit(None).alias("end")).cast(kind)
-    closed = lambda s: F.array_append(s["done"], F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    step = lambda s, x: (
-        F.when(s["start"].isNull(), F.struct(s["done"].alias("done"), x["start"].alias("start"), x["end"].alias("end")).cast(kind))
-        .when(x["start"] < s["end"], F.struct(s["done"].alias("done"), s["start"].alias("start"), F.greatest(s["end"], x["end"]).alias("end")).cast(kind))
-        .otherwise(F.struct(closed(s).alias("done"), x["start"].alias("start"), x["end"].alias("end")).cast(kind)))
-    return F.aggregate(spans, zero, step, lambda s: F.when(s["start"].isNull(), s["done"]).otherwise(closed(s)))
+    def merged(every: Column, first: Column) -> Column:
+        """``first``: the spans that begin after all before them have ended. What the next of them found reached is where each one's group ends."""
+        return F.transform(first, lambda x, i: F.struct(
+            x["span"]["start"].alias("start"), F.coalesce(F.get(first, i + 1)["reach"], F.array_max(F.transform(every, lambda s: s["end"]))).alias("end")))
+
+    return bind(spans, lambda every: bind(F.filter(with_reach(every), lambda x: x["span"]["start"] >= x["reach"]), lambda first: merged(every, first)))

@@ -240,22 +240,32 @@ def train(texts: Sequence[str], labels: np.ndarray, by: Settings = Settings()) -
     return net
 
 
+def some_pieces(text: Column, key: Column, max_chars: int, piece: int = 500) -> Column:
+    """``text`` as it is up to ``max_chars`` characters; of a longer one, as many pieces as fit, chosen by a hash of ``key`` and their number."""
+    last = F.floor((F.char_length(text) - 1) / piece).cast("int")
+    ranked = F.sort_array(F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(F.xxhash64(key, i), i.alias("i"))))
+    chosen = F.slice(ranked, 1, max_chars // piece)
+    return F.when(F.char_length(text) <= max_chars, text).otherwise(
+        F.array_join(F.transform(chosen, lambda x: F.substring(text, x["i"] * piece + 1, F.lit(piece))), " "))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, may_learn: Column, per_label: int, max_chars: int) -> tuple[list[str], np.ndarray]:
-    """Up to ``per_label`` texts of either label, of ``max_chars`` characters at most, in the order of a hash of their ids."""
+    """Up to ``per_label`` texts of either label in the order of a hash of their ids, each by ``max_chars`` characters at most."""
     own = labels.where(may_learn & F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic"))
-    fitting = docs.where(F.char_length("text") <= max_chars).select("doc_id", "text")
+    known = docs.where(F.col("text").isNotNull())
     texts, marks = [], []
     for label in (0, 1):
-        # twice as many ids as texts, as some texts may be too long
+        # twice as many ids as texts, as some texts may be missing
         ids = own.where(F.col("toxic") == label).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(2 * per_label)
-        rows = fitting.join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        rows = known.join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id")).select(
+            "doc_id", some_pieces(F.col("text"), F.col("doc_id"), max_chars).alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         texts += [r.text for r in rows.select("text").collect()]
         marks += [label] * (len(texts) - len(marks))
     return texts, np.array(marks, np.float32)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, may_learn: Column,
-                   per_label: int = 1000, max_chars: int = 3000, by: Settings = Settings()) -> DataFrame:
+                   per_label: int = 1000, max_chars: int = 8000, by: Settings = Settings()) -> DataFrame:
     """``doc_id, score`` of every row of ``docs``.
 
     The network learns from ``labels`` (``doc_id, toxic``) where ``may_learn`` holds, by a sample bounded as in ``labelled_sample``.

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tesoro.llm import bpe_codec, near_duplicates, packing, toxicity
@@ -175,3 +176,18 @@ def test_toxicity_finds_held_out_texts(spark):
     assert sum(held_out) >= 0.95 * len(held_out)
     none = toxicity.score_toxicity(spark, docs, labels.limit(0), labels.doc_id >= 0)
     assert {r.score for r in none.collect()} == {0.0}
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(120):  # rude words made up for the test
+        words = prose(rng, rng.randint(700, 2500))
+        if i % 2:
+            words = [w if rng.random() > 0.02 else "vurgh" + rng.choice(SYLLABLES) for w in words]
+        rows.append((i, " ".join(words), i % 2))
+    assert min(len(r[1]) for r in rows) > 3000
+    docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string"), spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark, docs, labels, F.col("doc_id") % 3 != 0, max_chars=3000).collect()}
+    held = [(scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i % 3 == 0]
+    assert np.mean(held) > 0.9

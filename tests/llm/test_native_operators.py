@@ -79,6 +79,16 @@ def test_words_beside_a_secret_do_not_excuse_it(spark):
     assert all(spans[i] == [] for i in range(len(secrets), len(spans)))
 
 
+def test_long_texts_of_codes_are_scanned(spark):
+    # hexadecimal strings made up for the test
+    codes, digits = "ab-12-" * 170_000, "0123456789abcdef" * 2
+    texts = [codes, codes + "Zq", " ".join([digits] * 5000)]
+    spans = {r.doc_id: len(r.spans) for r in secret_scan.scan_secrets(table(spark, texts)).collect()}
+    assert spans == {0: 0, 1: 0, 2: 5000}
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(table(spark, texts)).collect()}
+    assert masked == {0: codes, 1: codes + "Zq", 2: " ".join(["[SECRET]"] * 5000)}
+
+
 def test_running_starts_over_many_elements(spark):
     got = spark.range(1).select(running_starts(F.expr("transform(sequence(1, 1000), x -> CAST(x AS BIGINT))"), 7).alias("s")).first().s
     assert got == [i * (i + 1) // 2 for i in range(1000)]
