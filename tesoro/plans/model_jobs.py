@@ -262,15 +262,3 @@ def prepare_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model feature table of all current orders, fitted on the training split."""
     design = order_design(spark, data_dir, "prepare_order_features", labelled_only=False)
     return design.table
-
-
-def scenario_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature names of the four scenarios over one fitted feature table."""
-    design = order_design(spark, data_dir, "scenario_view")
-    _, vec = _with_tfidf(design)
-    terms = [f"tfidf_{t}" for t in vec.stages[0].vocabulary]
-    rows = []
-    for scenario in ("base", "scores", "full", "tfidf"):
-        names = design.model.columns(scenario) + (terms if scenario in ("full", "tfidf") else [])
-        rows += [(scenario, i, n) for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "scenario string, position int, feature string")

@@ -2,7 +2,7 @@
 
 Every file starts with a line of column names, and every row is one line, so large files can be split. Text keeps all
 its characters: backslash, line feed and carriage return are written as ``\\\\``, ``\\n`` and ``\\r``, and a missing value
-as ``\\N``, so that null, empty and blank text differ. Timestamps are written in UTC with microseconds.
+as ``\\N``, so that null, empty and blank text differ. UTF-16 and UTF-32 are written with the low byte first and no mark. Timestamps are written in UTC with microseconds.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def _options(sep: str, encoding: str) -> dict[str, str]:
-    return {"sep": sep, "encoding": encoding, "header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "",
+    # a byte-order mark would come before every line, so one order is fixed; a lone backslash would begin an escape
+    encoding = {"UTF16": "UTF-16LE", "UTF32": "UTF-32LE"}.get(encoding.upper().replace("-", "").replace("_", ""), encoding)
+    return {"sep": "\\\\" if sep == "\\" else sep, "encoding": encoding, "header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -11,6 +11,7 @@ from tesoro.operators import lexicon as L
 from tesoro.plans.common import KEY, LABEL, TEXT, lexicon_tokens, orders, spanish_stopwords
 from tesoro.plans.lexicon_jobs import classify_by_lexicon
 from tesoro.session import run_dir
+from tesoro.sources.commits import write_once
 from tesoro.sources.tables import read_table
 from tesoro.streaming.current_orders import resolve_current, run_current_orders, stream_paths
 
@@ -48,9 +49,8 @@ def stream_classify_orders(spark: SparkSession, data_dir: str, root: str | None
     labelled = lexicon_tokens(orders(spark, data_dir, [TEXT, LABEL]), stop)
     lex = L.class_lexicon(labelled, KEY, LABEL, "tokens")
     lex_root = root or run_dir(spark, "stream_classify_orders")
-    # a restarted stream goes on with the lexicon it began with
-    lex.write.mode("ignore").parquet(os.path.join(lex_root, "lexicon"))
-    fixed = spark.read.parquet(os.path.join(lex_root, "lexicon"))
+    # a restarted stream goes on with the lexicon it began with, unless that was never finished
+    fixed = write_once(spark, os.path.join(lex_root, "lexicons"), "lexicon", lambda: lex)
 
     def enrich(batch: DataFrame) -> DataFrame:
         pending = lexicon_tokens(batch.where(F.col(LABEL).isNull()), stop)

@@ -19,7 +19,7 @@ def save(spark, folder, name, rows, schema):
     spark.createDataFrame(rows, schema).write.parquet(os.path.join(str(folder), f"{name}.parquet"))
 
 
-@pytest.mark.parametrize("sep, encoding", [(";", "UTF-8"), (",", "UTF-16LE"), ("\t", "UTF-8")])
+@pytest.mark.parametrize("sep, encoding", [(";", "UTF-8"), (",", "UTF-16LE"), ("\t", "UTF-8"), (";", "UTF-16"), ("\\", "UTF-8")])
 def test_delimited_files_read_back_unchanged(spark, tmp_path, sep, encoding):
     texts = [None, "", " ", "  a\t", 'say "x"', '"', "a;b,c\td", "line\nnext\r\nlast\r", "\\", "\\N", "\\n", "a\\\\n\n\\", "Ñandú °", "#x", "NaN"]
     times = [dt.datetime(2021, 10, 31, 1, 30, 0, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 1), None]
