@@ -73,7 +73,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_documents: int =
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, with_last: bool = False, **limits: int) -> DataFrame:
-    """``docs`` with the shared lines gone from ``text``, in the same columns; ``with_last`` adds ``last_lines``. Null texts stay null."""
+    """``docs`` with the shared lines gone from ``text``, in the same columns. Null texts stay null.
+
+    ``with_last`` adds the shared lines that only this document still has as a last column, ``last_lines`` or a longer name if that is taken.
+    """
     out = drop_shared_lines(spark, docs, with_last=with_last, **limits)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept_text"))
-    return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns], *["last_lines"] * with_last)
+    name, taken = "last_lines", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns], *[F.col("last_lines").alias(name)] * with_last)

@@ -61,7 +61,7 @@ def test_shared_lines_outlast_near_duplicates(spark):
     a, b, c, d = (" ".join(prose(rng, 200)) for _ in range(4))
     texts = {1: f"{a}\n{first}", 2: f"{b}\n{first}", 5: f"{a} more\n{first}",  # the last holder is a copy of an older document
              3: f"{c}\n{second}", 4: f"{d}\n{second}", 6: f"{c} more\n{second}", 7: f"{c} less"}  # and here of a newer one without the line
-    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id bigint, text string, Last_Lines int")
     left = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_shared_lines(spark, docs, ""), "")
     assert left.columns == docs.columns
     assert {r.doc_id: r.text for r in left.collect()} == {2: b, 4: d, 5: texts[5], 6: second, 7: texts[7]}
@@ -191,3 +191,15 @@ def test_toxicity_learns_from_long_texts(spark):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark, docs, labels, F.col("doc_id") % 3 != 0, max_chars=3000).collect()}
     held = [(scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i % 3 == 0]
     assert np.mean(held) > 0.9
+
+
+def test_whole_pipeline_from_a_folder_of_tables(spark, tmp_path):
+    rng = random.Random(21)
+    key = "AKIA" + "Q7W2E8R4" * 2  # a credential made up for the test
+    texts = {i: ". ".join(" ".join(prose(rng, 12)) for _ in range(8)) + "." for i in range(30)}
+    texts |= {40: texts[3], 41: texts[5] + f" {key} end.", 42: None, 43: "", 44: "short"}
+    rows = [(i, t, "en", f"s{i % 3}", len(t or "")) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == (set(range(30)) - {3, 5}) | {40, 41}
+    assert not any(key in r.text for r in packed) and any("[SECRET]" in r.text for r in packed if r.doc_id == 41)
