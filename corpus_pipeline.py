@@ -28,9 +28,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the newest document of each group of near duplicates, and of the others the shared lines that only they still hold.
 
-    Shared lines stay in the newest document that has them, so that most of them are in the one that is kept.
+    The last column has those lines. Shared lines stay in the newest document that has them, so that most of them are in the one that is kept.
     """
-    return near_duplicates.keep_one_of_each(spark, docs, largest=True, remainder="last_lines")
+    return near_duplicates.keep_one_of_each(spark, docs, largest=True, remainder=docs.columns[-1])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
