@@ -42,12 +42,11 @@ def assign_shards(spark: SparkSession, docs: DataFrame, limit: int) -> DataFrame
     docs.select("doc_id", F.shiftrightunsigned(F.xxhash64("doc_id", text), 1).alias("hash"), F.octet_length(text).cast("bigint").alias("n_bytes")).write.parquet(path)
     rows = spark.read.parquet(path)
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    start = max(0, math.ceil(math.log2(max(1, total / limit))) - 2)
-    fine = min(BITS, start + 6)
+    fine = min(BITS, max(0, math.ceil(math.log2(max(1, total / limit)))) + 4)  # cells of about a sixteenth of a shard
 
     cell = F.shiftright("hash", BITS - fine)
     cells = rows.groupBy(cell.alias("unit")).agg(F.sum("n_bytes").alias("bytes")).withColumn("hash", F.shiftleft("unit", BITS - fine))
-    by_cell = split_buckets(cells, limit, range(start, fine + 1)).withColumnRenamed("unit", "cell")
+    by_cell = split_buckets(cells, limit, range(fine + 1)).withColumnRenamed("unit", "cell")
     placed = rows.withColumn("cell", cell).join(by_cell, "cell")
     fits = placed.where("depth IS NOT NULL").select("doc_id", "n_bytes", "depth", "prefix", "shard_bytes", F.lit(None).cast("string").alias("page"))
 

@@ -176,3 +176,15 @@ def test_shards_fit_and_are_written_whole(spark, tmp_path):
     assert not any(a != b and b.startswith(a) for a in names for b in names)  # no bucket lies within another
     sharding.write_shards(docs, sharding.assign_shards(spark, docs, 2000), str(tmp_path / "shards"))
     assert {r.doc_id: r.text for r in spark.read.parquet(str(tmp_path / "shards")).collect()} == texts
+
+
+def test_only_buckets_that_are_too_large_are_split(spark):
+    sizes = {i: 50 for i in range(399)} | {1000: 1_000_000}
+    shards = {r.shard: r for r in sharding.assign_shards(spark, table(spark, {i: "y" * n for i, n in sizes.items()}), 20_000).collect()}
+    assert len(shards) < 30
+
+    # a bucket next to another one that was split from the same is only there because both together were too large
+    depth = {name[1:]: r.shard_bytes for name, r in shards.items()}
+    for bits, size in depth.items():
+        parent = bits[:-1]
+        assert not bits or sum(n for other, n in depth.items() if other.startswith(parent)) > 20_000
