@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tesoro.llm.common import SPACE_CHARS, ascii_lower, whole_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TASK_CHARS = 128_000_000
 PACKED = "sequence string, slot int, doc_id bigint, part int, n_words int, text string"
 
 
@@ -105,4 +106,5 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, group_chars: int = 4_0
     groups = total // group_chars + 1
     rows = docs.select(F.expr(f"pmod(xxhash64(doc_id), {groups})").alias("batch"), F.col("doc_id").cast("string"), text.alias("text"), "source",
                        F.when(F.btrim(text, F.lit(SPACE_CHARS)) == "", 0).otherwise(F.xxhash64(ascii_lower(text))).alias("cluster"))
-    return rows.groupBy("batch").applyInPandas(lambda pdf: pack_group(pdf, capacity, share_sources), PACKED)
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_CHARS + 1)  # so that a task's share doesn't grow with the corpus
+    return rows.repartition(tasks, "batch").groupBy("batch").applyInPandas(lambda pdf: pack_group(pdf, capacity, share_sources), PACKED)
