@@ -8,20 +8,24 @@ normalised, 0 when nothing matches.
 Plan shape: tokens are first reduced to ``(key, token, tf)``; when the input
 is already hash-partitioned by the key (as current orders are) that
 aggregation needs no shuffle. The lexicon is a map-side-combined aggregate on
-``(class, token)``, so frequent tokens never gather on one task. Scoring is an
-equi-join on ``token``; AQE broadcasts the lexicon when it is small at run
-time and splits skewed token partitions otherwise. The label set is bounded
+``(class, token)``, so frequent tokens never gather on one task. Scoring joins
+frequent tokens where the rows are and shuffles the occurrences of rare ones
+only (``token_sums``). The label set is bounded
 (checked against ``max_labels``) and is the only thing read to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tesoro.operators.dictionary import bounded_rows
+from tesoro.session import run_dir
 
 MAX_LABELS = 10_000
+BROADCAST_CELLS = 2_000_000  # numbers in a table that is sent to every task, 16 MB
 
 
 def term_counts(df: DataFrame, key: str, tokens: str) -> DataFrame:
@@ -51,22 +55,66 @@ def sparse_scores(counts: DataFrame, lexicon: DataFrame, key: str, label: str) -
             .groupBy(key, label).agg(F.sum(F.col("tf") * F.col("n")).cast("long").alias("score")))
 
 
-def wide_scores(counts: DataFrame, lexicon: DataFrame, key: str, label: str, labels: list) -> DataFrame:
-    """``(key, score_0, score_1, ...)``: the score of each of ``labels`` in turn; rows with no match are absent.
+def occurrences(df: DataFrame, keys: Sequence[str], tokens: str) -> DataFrame:
+    """``(*keys, token, tf)``: a row with ``tf`` 1 per token of each row, and one with a null token for a row without any."""
+    return df.select(*keys, F.explode_outer(tokens).alias("token"), F.lit(1).alias("tf"))
+
+
+def rest_lexicons(df: DataFrame, label: str, tokens: str, fold: str, folds: list) -> DataFrame:
+    """``(fold, label, token, n)``: for each fold the class lexicon of the rows outside it."""
+    own = (df.where(F.col(label).isNotNull()).select(fold, label, F.explode(tokens).alias("token"))
+           .groupBy(fold, label, "token").agg(F.count(F.lit(1)).alias("n")))
+    others = F.filter(F.lit(folds), lambda f: f != F.col(fold))
+    return own.select(F.explode(others).alias(fold), label, "token", "n").groupBy(fold, label, "token").agg(F.sum("n").alias("n"))
 
-    The lexicon is first turned to one row per token with a count for each label, so a token of a row
-    joins one row, and a row's scores are sums that combine before the shuffle.
+
+def token_table(lexicon: DataFrame, label: str, labels: list, by: Sequence[str] = (),
+                value: Callable[[Column], Column] = lambda n: n) -> DataFrame:
+    """The lexicon as one row per token (and ``by``): its total ``n``, and ``v0, v1, ...``, a value of its count for each of ``labels``.
+
+    The table is written to the work folder, so that the rows it was counted over are read once.
     """
-    per_token = lexicon.groupBy("token").agg(*[
-        F.sum(F.when(F.col(label) == F.lit(v), F.col("n")).otherwise(0)).alias(f"_n{i}") for i, v in enumerate(labels)])
-    return counts.join(per_token, "token").groupBy(key).agg(*[
-        F.sum(F.col("tf") * F.col(f"_n{i}")).cast("long").alias(f"score_{i}") for i in range(len(labels))])
+    cells = [value(F.sum(F.when(F.col(label) == F.lit(v), F.col("n")).otherwise(0))).alias(f"v{i}") for i, v in enumerate(labels)]
+    path = run_dir(lexicon.sparkSession, "token-table")
+    lexicon.groupBy(*by, "token").agg(F.sum("n").alias("n"), *cells).write.parquet(path)
+    return lexicon.sparkSession.read.parquet(path)
+
+
+def token_sums(counts: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str] = (), cells: int = BROADCAST_CELLS) -> DataFrame:
+    """``(*keys, known, v0, v1, ...)``: for each row in ``counts`` how many of its tokens ``table`` has, and the sums of their values.
+
+    The most frequent tokens are sent to every task, where the many pairs of a row and such a token are summed before
+    anything is shuffled. If the table has more than ``cells`` values, its rarer tokens are joined by shuffling their occurrences alone.
+    """
+    on, values = [*by, "token"], [c for c in table.columns if c not in (*by, "token", "n")]
+    most = max(1, cells // (len(values) + 1))
+    size = table.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")).first()
+    if size["rows"] <= most:
+        pairs = counts.join(F.broadcast(table), on, "left")
+    else:
+        # at most ``most`` tokens can each have this share of all occurrences
+        frequent = F.col("n") * most >= F.lit(size["n"])
+        common, rare = table.where(frequent), table.where(~frequent)
+        others = counts.join(F.broadcast(common.select(*on)), on, "left_anti").join(rare, on)
+        pairs = counts.join(F.broadcast(common), on, "left").unionByName(others)
+    known = F.sum(F.when(F.col("n").isNotNull(), F.col("tf")).otherwise(0)).alias("known")
+    return pairs.groupBy(*keys).agg(known, *[F.coalesce(F.sum(F.col("tf") * F.col(v)), F.lit(0)).alias(v) for v in values])
+
+
+def wide_scores(counts: DataFrame, lexicon: DataFrame, key: str, label: str, labels: list) -> DataFrame:
+    """``(key, score_0, score_1, ...)``: the score of each of ``labels`` in turn, for every row in ``counts``."""
+    sums = token_sums(counts, token_table(lexicon, label, labels), [key])
+    return sums.select(key, *[F.col(f"v{i}").cast("long").alias(f"score_{i}") for i in range(len(labels))])
 
 
 def class_scores(rows: DataFrame, counts: DataFrame, lexicon: DataFrame, key: str, label: str,
                  labels: list) -> DataFrame:
     """Dense ``(key, label, score)``: every row of ``rows`` times every label, 0 filled."""
-    wide = rows.select(key).distinct().join(wide_scores(counts, lexicon, key, label, labels), key, "left")
+    return long_scores(rows.select(key).distinct().join(wide_scores(counts, lexicon, key, label, labels), key, "left"), key, label, labels)
+
+
+def long_scores(wide: DataFrame, key: str, label: str, labels: list) -> DataFrame:
+    """``(key, label, score)`` of rows with a column ``score_<i>`` per label, 0 filled."""
     cells = [F.struct(F.lit(v).alias(label), F.coalesce(F.col(f"score_{i}"), F.lit(0).cast("long")).alias("score"))
              for i, v in enumerate(labels)]
     none = F.array().cast(f"array<struct<`{label}`:string,score:bigint>>")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.functions import text as T
@@ -114,12 +112,7 @@ def suspect_labels(spark: SparkSession, data_dir: str, groups: int = 5) -> DataF
     path = run_dir(spark, "suspect-labels")
     df.write.parquet(path)
     df = spark.read.parquet(path)
-    found = []
-    for f in range(groups):
-        own = df.where(F.col("fold") == f)
-        scores = B.log_joint(B.fit(df.where(F.col("fold") != f), KEY, LABEL, "tokens"), own, KEY, LABEL, "tokens")
-        best = L.argmax_scores(scores, KEY, LABEL, "log_joint").select(KEY, F.col(LABEL).alias("suggested_class"), F.col("log_joint").alias("_best"))
-        wrong = own.select(KEY, LABEL).join(best, KEY).where(F.col(LABEL) != F.col("suggested_class"))
-        found.append(wrong.join(scores, [KEY, LABEL], "left").select(
-            KEY, LABEL, "suggested_class", (F.col("_best") - F.col("log_joint")).alias("margin")))
-    return reduce(DataFrame.unionByName, found)
+    model = B.fit(df, KEY, LABEL, "tokens", "fold")
+    scored = B.log_joints(model, df, [KEY, LABEL, "fold"], "tokens").withColumn("suggested_class", B.likeliest(model))
+    own = F.get("log_joints", F.array_position(F.lit(model.labels), F.col(LABEL)).cast("int") - 1)
+    return scored.where(F.col(LABEL) != F.col("suggested_class")).select(KEY, LABEL, "suggested_class", (F.array_max("log_joints") - own).alias("margin"))
