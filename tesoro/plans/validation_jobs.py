@@ -81,19 +81,12 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """``k``-fold cross-validated accuracy and kappa of the class-score classifier on training orders."""
     df = _labelled_split(spark, data_dir, clean=False).where(F.col("split") == "train")
     folded = stratified_folds(df, KEY, "target", "h", k).cache()
-    counts = L.term_counts(folded, KEY, "tokens").join(folded.select(KEY, "fold"), KEY)
-    per_fold = L.class_lexicon(folded, KEY, "target", "tokens")
-    in_fold = (folded.select("target", "fold", F.explode("tokens").alias("token"))
-               .groupBy("fold", "target", "token").agg(F.count(F.lit(1)).alias("n_in")))
-    every_fold = per_fold.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-    outside = (every_fold.join(in_fold, ["fold", "target", "token"], "left")
-               .withColumn("n", F.col("n") - F.coalesce("n_in", F.lit(0))).where(F.col("n") > 0)
-               .select("fold", "target", "token", "n"))
-    sparse = counts.join(outside, ["fold", "token"]).groupBy(KEY, "target").agg(
-        F.sum(F.col("tf") * F.col("n")).alias("score"))
-    best = sparse.where(F.col("score") > 0).groupBy(KEY).agg(
-        F.min_by(F.col("target"), F.struct(-F.col("score"), F.col("target"))).alias("pred"))
-    scored = folded.join(best, KEY, "left").withColumn("pred", F.coalesce("pred", F.lit(0)))
+    codes = L.label_values(folded, "target")
+    table = L.token_table(L.rest_lexicons(folded, "target", "tokens", "fold", list(range(k))), "target", codes, ["fold"])
+    sums = L.token_sums(L.occurrences(folded, [KEY, "fold", "target"], "tokens"), table, [KEY, "fold", "target"], ["fold"])
+    scores = F.array(*[f"v{i}" for i in range(len(codes))])
+    best = F.get(F.lit(codes), F.array_position("scores", F.array_max("scores")).cast("int") - 1)
+    scored = sums.withColumn("scores", scores).select("fold", "target", F.when(F.array_max("scores") > 0, best).otherwise(0).alias("pred"))
     acc = M.accuracy(scored, ["fold"], "target", "pred")
     kappa = M.cohen_kappa(scored, ["fold"], "target", "pred")
     rows = acc.join(kappa, "fold").select(F.col("fold").cast("int"), "n", "accuracy", "kappa")
