@@ -44,20 +44,13 @@ def fold_ensemble(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     df = _labelled_split(spark, data_dir, clean=True).cache()
     n_codes = df.agg(F.max("target")).first()[0] + 1
     train = stratified_folds(df.where(F.col("split") == "train"), KEY, "target", "h", k).cache()
-    test = df.where(F.col("split") == "test")
-    parts = []
-    for f in range(k):
-        model = B.fit(train.where(F.col("fold") != f), KEY, "target", "tokens")
-        parts.append(B.posteriors(B.log_joint(model, test, KEY, "target", "tokens"), KEY)
-                     .select(KEY, "target", "posterior"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    summed = stacked.groupBy(KEY, "target").agg(F.sum("posterior").alias("p"))
-    by_row = summed.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("target", "p"))).alias("m"))
-    proba = F.transform(F.sequence(F.lit(0), F.lit(n_codes - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    out = by_row.select(KEY, proba.alias("proba_sum"))
+    model = B.fit(train, KEY, "target", "tokens", "fold")
+    test = df.where(F.col("split") == "test").withColumn("fold", F.explode(F.lit(model.folds)))
+    odds = F.transform("log_joints", lambda x: F.coalesce(F.exp(x - F.array_max("log_joints")), F.lit(0.0)))
+    each = B.log_joints(model, test, [KEY, "fold"], "tokens").select(KEY, odds.alias("odds"))
+    total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
+    summed = each.withColumn("total", total).groupBy(KEY).agg(*[F.sum(F.get("odds", F.lit(i)) / F.col("total")).alias(f"p{c}") for i, c in enumerate(model.labels)])
+    out = summed.select(KEY, F.array(*[F.col(f"p{c}") if c in model.labels else F.lit(0.0) for c in range(n_codes)]).alias("proba_sum"))
     return out.select(KEY, "proba_sum", M.argmax_position(F.col("proba_sum"))["pos"].cast("int").alias("predicted"))
 
 
