@@ -34,9 +34,8 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes log joints of every test order and training class, with the predicted class."""
     df = _labelled_split(spark, data_dir, clean=True).cache()
     model = B.fit(df.where(F.col("split") == "train"), KEY, LABEL, "tokens")
-    scores = B.log_joint(model, df.where(F.col("split") == "test"), KEY, LABEL, "tokens")
-    best = L.argmax_scores(scores, KEY, LABEL, "log_joint").select(KEY, F.col(LABEL).alias("_best"))
-    return scores.join(best, KEY).select(KEY, LABEL, "log_joint", (F.col(LABEL) == F.col("_best")).alias("predicted"))
+    scored = B.log_joints(model, df.where(F.col("split") == "test"), [KEY], "tokens").withColumn("_best", B.likeliest(model))
+    return B.long_joints(model, scored, [KEY, "_best"], LABEL).select(KEY, LABEL, "log_joint", (F.col(LABEL) == F.col("_best")).alias("predicted"))
 
 
 def fold_ensemble(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
