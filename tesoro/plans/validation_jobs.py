@@ -59,9 +59,7 @@ def holdout_validate(spark: SparkSession, data_dir: str, valid_seed: int = 42) -
     df = df.withColumn("valid", (seeded_hash(KEY, valid_seed) % 100) < 20).cache()
     fit_rows, valid = df.where(~F.col("valid")), df.where(F.col("valid"))
     model = B.fit(fit_rows, KEY, LABEL, "tokens")
-    scores = B.log_joint(model, valid, KEY, LABEL, "tokens")
-    pred = L.argmax_scores(scores, KEY, LABEL, "log_joint").select(KEY, F.col(LABEL).alias("pred"))
-    scored = valid.select(KEY, LABEL).join(pred, KEY).withColumn("_all", F.lit(1))
+    scored = B.log_joints(model, valid, [KEY, LABEL], "tokens").select(LABEL, B.likeliest(model).alias("pred"), F.lit(1).alias("_all"))
     acc = M.accuracy(scored, ["_all"], LABEL, "pred")
     kappa = M.cohen_kappa(scored, ["_all"], LABEL, "pred")
     n_fit = fit_rows.count()
