@@ -25,11 +25,15 @@ def class_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current order times every class: the class-score of its tokens."""
+    return L.long_scores(*_wide_scores(spark, data_dir))
+
+
+def _wide_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str, list]:
+    """One row per current order with a score per class; the key, the label and its values."""
     toks = _tokens(spark, data_dir)
     lex = L.class_lexicon(toks, KEY, LABEL, "tokens")
     labels = L.label_values(toks, LABEL)
-    counts = L.term_counts(toks, KEY, "tokens")
-    return L.class_scores(toks, counts, lex, KEY, LABEL, labels)
+    return L.wide_scores(L.occurrences(toks, [KEY], "tokens"), lex, KEY, LABEL, labels), KEY, LABEL, labels
 
 
 def classify_unlabelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +94,7 @@ def lemma_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     df = df.withColumn("fit", F.transform("fit", F.lower)).withColumn("score_tokens", T.tokenize(TEXT))
     lex = L.class_lexicon(df, KEY, LABEL, "fit")
     labels = L.label_values(df, LABEL)
-    counts = L.term_counts(df, KEY, "score_tokens")
-    return L.class_scores(df, counts, lex, KEY, LABEL, labels)
+    return L.long_scores(L.wide_scores(L.occurrences(df, [KEY], "score_tokens"), lex, KEY, LABEL, labels), KEY, LABEL, labels)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
