@@ -99,15 +99,17 @@ def lemma_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of class scores per class over all current orders (population deviation)."""
-    scores = class_scores(spark, data_dir)
-    return standardize_long(scores, "class", "score").select(KEY, "class", "z")
+    wide, *names = _wide_scores(spark, data_dir)
+    path = run_dir(spark, "standardize")
+    wide.write.parquet(path)  # read for the means, then for the values
+    return standardize_long(L.long_scores(spark.read.parquet(path), *names), "class", "score").select(KEY, "class", "z")
 
 
 def standardize_long(df: DataFrame, group: str, value: str) -> DataFrame:
     """Add ``z`` = (value - mean) / population deviation per group; 0 where the deviation is 0."""
     stats = df.groupBy(group).agg(F.avg(value).alias("_mu"), F.stddev_pop(value).alias("_sd"))
     z = F.when(F.col("_sd") > 0, (F.col(value) - F.col("_mu")) / F.col("_sd")).otherwise(F.lit(0.0))
-    return df.join(stats, group).withColumn("z", z).drop("_mu", "_sd")
+    return df.join(F.broadcast(stats), group).withColumn("z", z).drop("_mu", "_sd")
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
