@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tesoro.operators import metrics, vectorize
+from tesoro.plans import vector_jobs
 from tesoro.sources import exports
 
 
@@ -47,3 +48,18 @@ def test_kappa_of_groups_with_billions_of_rows(spark, monkeypatch):
     counts = spark.createDataFrame([("m", 5 * 10**9, 5 * 10**9, 4 * 10**9), ("m", 5 * 10**9, 5 * 10**9, 4 * 10**9)], "model string, r bigint, c bigint, d bigint")
     monkeypatch.setattr(metrics, "marginals", lambda *_: counts)
     assert abs(metrics.cohen_kappa(counts, ["model"]).first().kappa - 0.6) < 1e-9
+
+
+def test_terms_of_unique_rows_are_counted_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, ["a"]), (4, ["z"] * 50 + ["y", "é"]), (5, None)], "k int, terms array<string>")
+    counts, stats = vectorize.term_stats(rows, "k", "terms", unique=True)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    same_counts, same_stats = vectorize.term_stats(rows, "k", "terms")
+    assert sorted(counts.collect()) == sorted(same_counts.collect())
+    assert sorted(stats.collect()) == sorted(same_stats.collect())
+
+
+def test_latent_components_shuffle_no_order_terms(spark, small_dir):
+    found = vector_jobs.latent_components(spark, small_dir, k=3)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 3 * vector_jobs.orders(spark, small_dir).count()
