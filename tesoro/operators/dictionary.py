@@ -4,9 +4,10 @@ A dictionary is applied to an array-of-tokens column. Two strategies give the
 same result:
 
 - *literal*: when the dictionary has at most ``literal_cap`` rows it is read
-  once (its size is counted first) and folded into the plan as a constant
-  set or map, so the lookup runs inside the projection with no shuffle.
-  Spark turns a large ``isin`` into a hashed set, which guards the map probe.
+  once (its size is counted first) and folded into the plan as constants, so
+  the lookup runs inside the projection with no shuffle. Spark turns a large
+  ``isin`` into a hashed set. It reads a map entry by entry, though, so word
+  forms are dealt over many small maps by their checksum.
 - *join*: above the cap, tokens are exploded with their positions, joined to
   the dictionary (broadcast or shuffled, as AQE decides from runtime sizes),
   and regrouped by the row key in position order.
@@ -15,11 +16,13 @@ same result:
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LITERAL_CAP = 20_000
+FORMS_PER_MAP = 8
 
 
 def bounded_rows(df: DataFrame, cap: int) -> list | None:
@@ -28,6 +31,14 @@ def bounded_rows(df: DataFrame, cap: int) -> list | None:
     return rows if len(rows) <= cap else None
 
 
+def dealt(mapping: dict[str, str]) -> list[dict[str, str]]:
+    """The entries of ``mapping`` in small parts; a form lies in the part that its checksum names."""
+    parts = [{} for _ in range(1 + len(mapping) // FORMS_PER_MAP)]
+    for form in sorted(mapping):
+        parts[crc32(form.encode()) % len(parts)][form] = mapping[form]
+    return parts
+
+
 class StopWords:
     """A stop-word set; a token is a stop word when ``probe(token)`` is in it."""
 
@@ -78,9 +89,9 @@ class Lemmas:
         mapping = self.mapping or {}
         if not mapping:
             return lambda t: F.lit(None).cast("string")
-        forms = sorted(mapping)
-        as_map = F.map_from_arrays(F.lit(forms), F.lit([mapping[f] for f in forms]))
-        return lambda t: F.when(t.isin(forms), F.try_element_at(as_map, t))
+        parts = dealt(mapping)
+        maps = F.array(*[F.map_from_arrays(*[F.lit(list(x)).cast("array<string>") for x in (p.keys(), p.values())]) for p in parts])
+        return lambda t: F.try_element_at(F.get(maps, (F.crc32(t) % len(parts)).cast("int")), t)
 
     def lookup(self) -> Callable[[Column], Column]:
         """A Column function giving the lemma of a token, or the token itself."""

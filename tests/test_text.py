@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tesoro.functions import text as T
-from tesoro.operators import cleaning
+from tesoro.operators import cleaning, dictionary
 from tesoro.operators.dictionary import Lemmas, StopWords
 
 
@@ -92,3 +92,12 @@ def test_stopword_literal_and_join_paths_agree(spark):
     b = StopWords(words, literal_cap=0).remove(df, "t", "k").orderBy("k").collect()
     assert [r.t for r in a] == [["a", "b", "c"], []]
     assert [r.t for r in b] == [r.t for r in a]
+
+
+def test_a_lemma_is_looked_up_among_few_forms(spark):
+    mapping = {f"ñandú{i}": f"ave{i}" for i in range(3_000)} | {"sin": None, "": "vacío"}
+    assert max(map(len, dictionary.dealt(mapping))) < 40
+    forms = spark.createDataFrame(list(mapping.items()), "form string, lemma string")
+    words = ["ñandú0", "ñandú2999", "otra", "sin", "", None]
+    found = dictionary.Lemmas(forms).apply(spark.createDataFrame([(1, words)], "k int, t array<string>"), "t", "k").first().t
+    assert found == ["ave0", "ave2999", "otra", "sin", "vacío", None]
